@@ -14,6 +14,9 @@ from lakeward.functions.text import (
     lower_trim,
     round_half_up,
     strip_ws,
+    utc_date,
+    utc_hour_of_day,
+    utc_hour_start,
 )
 
 __all__ = [
@@ -28,4 +31,7 @@ __all__ = [
     "round_half_up",
     "string_field",
     "strip_ws",
+    "utc_date",
+    "utc_hour_of_day",
+    "utc_hour_start",
 ]

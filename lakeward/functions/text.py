@@ -56,3 +56,22 @@ def round_half_up(col: Column, scale: int, precision: int = 18) -> Column:
     Doubles are rounded on their shortest decimal form (2.675 gives 2.68).
     """
     return F.round(col, scale).cast(f"decimal({precision},{scale})")
+
+
+_MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """Start of the UTC hour holding the timestamp."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR))
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    """UTC hour of day (0 to 23)."""
+    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR)), F.lit(24)).cast("int")
