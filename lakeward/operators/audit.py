@@ -13,8 +13,16 @@ _MICROS_PER_MINUTE = 60_000_000
 
 
 def distinct_events(audit: DataFrame) -> DataFrame:
-    """One row per record_id: retried blobs and blobs listed twice count once."""
-    return audit.dropDuplicates(["record_id"])
+    """One row per record_id: retried blobs and blobs listed twice count once.
+
+    Copies of an event can differ in small ways (a retried blob may lack
+    the client address), so the first arrival (earliest blob time, then
+    blob URI) is kept, preferring a copy that has the client address.
+    """
+    cols = [c for c in audit.columns if c != "record_id"]
+    order = F.struct("content_created_at", "content_uri", F.col("client_ip").isNull(), "client_ip")
+    first = F.min_by(F.struct(*cols), order)
+    return audit.groupBy("record_id").agg(first.alias("e")).select("record_id", "e.*")
 
 
 def ingest_window(audit: DataFrame, as_of: dt.datetime, minutes: int = 600) -> DataFrame:
