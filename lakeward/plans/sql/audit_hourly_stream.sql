@@ -1,7 +1,4 @@
 -- Distinct events and users per operation and UTC hour of event time.
-WITH e AS (
-  SELECT * FROM audit_records QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY content_created_at, content_uri, client_ip IS NULL, client_ip) = 1
-)
-SELECT operation, date_trunc('hour', creation_time) AS window_start, count(*)::BIGINT AS events,
+SELECT operation, date_trunc('hour', creation_time) AS window_start, count(DISTINCT record_id)::BIGINT AS events,
        count(DISTINCT user_id)::BIGINT AS users
-FROM e GROUP BY ALL
+FROM audit_records GROUP BY ALL

@@ -13,18 +13,22 @@ from lakeward.streaming.runner import partials_sink, read_partials, run_to_end
 LATE_ARRIVAL = "48 hours"
 
 
-def deduplicated_events(stream: DataFrame, delay: str = LATE_ARRIVAL) -> DataFrame:
-    """Each record_id once, with de-duplication state bounded by arrival time.
+def deduplicated(stream: DataFrame, keys: list[str], delay: str = LATE_ARRIVAL) -> DataFrame:
+    """Rows once per ``keys``, with de-duplication state bounded by arrival time.
 
     The watermark is on the blob's arrival (content_created_at), not on the
     event time, so an event that arrives late is still kept.
     """
-    return stream.withWatermark("content_created_at", delay).dropDuplicatesWithinWatermark(["record_id"])
+    return stream.withWatermark("content_created_at", delay).dropDuplicatesWithinWatermark(keys)
 
 
 def archive_events(stream: DataFrame, archive: str, checkpoint: str, delay: str = LATE_ARRIVAL) -> None:
-    """Append each event once to a JSON archive partitioned by event date."""
-    events = deduplicated_events(stream, delay).withColumn("event_date", utc_date(F.col("creation_time")))
+    """Append each event once to a JSON archive partitioned by event date.
+
+    An event is its record_id under its UTC event date.
+    """
+    dated = stream.withColumn("event_date", utc_date(F.col("creation_time")))
+    events = deduplicated(dated, ["record_id", "event_date"], delay)
     writer = events.writeStream.format("json").option("path", archive).partitionBy("event_date").outputMode("append")
     run_to_end(writer, checkpoint)
 
@@ -38,26 +42,37 @@ def archive_counts(spark: SparkSession, archive: str) -> DataFrame:
     )
 
 
-HOURLY_PARTIAL = "operation string, window_start timestamp, user_id string, events bigint"
+HOURLY_PARTIAL = "operation string, window_start timestamp, n bigint"
 
 
-def _hourly_partial(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("operation", utc_hour_start(F.col("creation_time")).alias("window_start"), "user_id").agg(
-        F.count(F.lit(1)).alias("events")
-    )
+def _count_per_hour(batch: DataFrame) -> DataFrame:
+    return batch.groupBy("operation", "window_start").agg(F.count(F.lit(1)).alias("n"))
 
 
 def hourly_activity(stream: DataFrame, partials: str, checkpoint: str, delay: str = LATE_ARRIVAL) -> None:
-    """Stream per-batch (operation, hour, user) event counts of de-duplicated events."""
-    writer = deduplicated_events(stream, delay).writeStream.foreachBatch(partials_sink(partials, _hourly_partial))
-    run_to_end(writer, checkpoint)
+    """Stream distinct events and distinct users per operation and event hour.
+
+    Two de-duplications, each with its own watermark-bounded state: one on
+    (record_id, operation, hour) feeding the event counts and one on
+    (user_id, operation, hour) feeding the user counts.  Each micro-batch
+    adds only rows never seen before, so per-batch counts simply add up.
+    """
+    hourly = stream.withColumn("window_start", utc_hour_start(F.col("creation_time")))
+    for part, key in (("events", "record_id"), ("users", "user_id")):
+        firsts = deduplicated(hourly, [key, "operation", "window_start"], delay)
+        writer = firsts.writeStream.foreachBatch(partials_sink(f"{partials}/{part}", _count_per_hour))
+        run_to_end(writer, f"{checkpoint}/{part}")
 
 
 def hourly_counts(spark: SparkSession, partials: str) -> DataFrame:
     """Events and distinct users per operation and hour from the partials."""
-    per_user = read_partials(spark, partials, HOURLY_PARTIAL).groupBy("operation", "window_start", "user_id").agg(
-        F.sum("events").alias("events")
-    )
-    return per_user.groupBy("operation", "window_start").agg(
-        F.sum("events").cast("bigint").alias("events"), F.count(F.lit(1)).alias("users")
+    def total(part: str) -> DataFrame:
+        return read_partials(spark, f"{partials}/{part}", HOURLY_PARTIAL).groupBy("operation", "window_start").agg(
+            F.sum("n").cast("bigint").alias(part)
+        )
+
+    return total("events").join(total("users"), ["operation", "window_start"], "full_outer").select(
+        "operation", "window_start",
+        F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
+        F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
     )
