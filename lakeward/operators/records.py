@@ -1,4 +1,4 @@
-"""Record-level checks: reconciling a copy with its source."""
+"""Record-level work: reconciling a copy with its source, and matching and merging party records."""
 
 from __future__ import annotations
 
@@ -33,3 +33,84 @@ def reconcile(source: DataFrame, copy: DataFrame, keys: list[str], group: list[s
     if not group:
         return out
     return out.groupBy(*group, "state").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Fields of a party record that merging fills, newest non-null value first.
+PARTY_FIELDS = ["legal_name", "display_name", "birth_date", "type_code", "dq_score"]
+PARTY_COLUMNS = ["party_id", *PARTY_FIELDS, "modified_ts", "source"]
+
+
+def party_match_key(legal_name: F.Column, birth_date: F.Column) -> F.Column:
+    """Legal name reduced to lower-case letters and digits, with the birth date; null when either is missing.
+
+    Case, spacing and punctuation are ignored, so ``"  ACME, Ltd "``,
+    ``"acme ltd"`` and ``"Acme-Ltd"`` match.
+    """
+    name = F.nullif(F.lower(F.regexp_replace(legal_name, r"[^\p{L}\p{N}]", "")), F.lit(""))
+    return F.when(name.isNotNull() & birth_date.isNotNull(), F.concat_ws("|", name, birth_date.cast("string")))
+
+
+def new_party_id(key: F.Column) -> F.Column:
+    """A stable id for a party first seen in the changes, derived from its match key."""
+    return F.concat(F.lit("N"), F.substring(F.sha2(key, 256), 1, 20))
+
+
+def match_merge(master: DataFrame, changes: DataFrame) -> DataFrame:
+    """Match, merge or insert changed party records; the newest non-null value of each field wins.
+
+    Both inputs have ``party_id, legal_name, display_name, birth_date,
+    type_code, dq_score, modified_ts, source``.  A change joins the master
+    party it names by ``party_id``; otherwise the master party with the same
+    match key (:func:`party_match_key`, lowest id when the master repeats a
+    key); otherwise changes sharing a key form one new party, and a change
+    with neither id nor key becomes a party of its own.  New ids come from
+    the key or the record, so a rerun gives the same ids.
+
+    Per party and field the value with the latest ``modified_ts`` among the
+    master row and its changes is kept, ignoring nulls (ties go to the
+    master row, then to the larger source name).  ``action`` is ``insert``
+    (new party), ``merge`` (a field changed), ``match`` (changes changed
+    nothing) or ``unchanged`` (no changes).  The merge is one aggregation per
+    party with partial results before the shuffle, so a party with very
+    many changes does not sit whole in one task.
+    """
+    m = master.select(*PARTY_COLUMNS).dropDuplicates(["party_id"])
+    known_ids = m.select(F.col("party_id").alias("__known_id"), F.lit(True).alias("__known"))
+    key_owner = (
+        m.select(party_match_key(F.col("legal_name"), F.col("birth_date")).alias("__key"), "party_id")
+        .filter(F.col("__key").isNotNull())
+        .groupBy("__key").agg(F.min("party_id").alias("__key_owner"))
+    )
+    ch = changes.select(*PARTY_COLUMNS).withColumn("__key", party_match_key(F.col("legal_name"), F.col("birth_date")))
+    resolved = (
+        ch.join(known_ids, ch["party_id"] == known_ids["__known_id"], "left")
+        .join(key_owner, "__key", "left")
+        .select(
+            F.coalesce(
+                F.when(F.col("__known"), F.col("party_id")),
+                F.col("__key_owner"),
+                new_party_id(F.col("__key")),
+                F.col("party_id"),
+                new_party_id(F.to_json(F.struct(*[F.col(c) for c in PARTY_COLUMNS[1:]]))),
+            ).alias("party_id"),
+            *PARTY_FIELDS, "modified_ts", "source", F.lit(False).alias("__is_master"),
+        )
+    )
+    rows = m.withColumn("__is_master", F.lit(True)).unionByName(resolved)
+    order = [F.col("modified_ts"), F.col("__is_master"), F.col("source")]
+    newest = [F.max(F.when(F.col(f).isNotNull(), F.struct(*order, F.col(f).alias("v")))).getField("v").alias(f)
+              for f in PARTY_FIELDS]
+    mastered = F.max(F.when(F.col("__is_master"), F.struct(*[F.col(f) for f in PARTY_FIELDS]))).alias("__before")
+    merged = rows.groupBy("party_id").agg(
+        *newest, mastered,
+        F.max("modified_ts").alias("modified_ts"),
+        F.count_if(~F.col("__is_master")).alias("changes"),
+    )
+    after = F.struct(*[F.col(f) for f in PARTY_FIELDS])
+    action = (
+        F.when(F.col("__before").isNull(), "insert")
+        .when(F.col("changes") == 0, "unchanged")
+        .when(~F.col("__before").eqNullSafe(after), "merge")
+        .otherwise("match")
+    )
+    return merged.select("party_id", *PARTY_FIELDS, "modified_ts", "changes", action.alias("action"))
