@@ -16,12 +16,13 @@ def one_document(text: Column) -> Column:
 
     ``try_parse_json`` alone accepts trailing text after the first
     document, so the text is wrapped in brackets and must parse to an array
-    of exactly one element.  A JSON ``null`` document gives a VARIANT null,
-    which is not SQL NULL.
+    of exactly one element.  The parsed array is bound once through a
+    lambda, so each text is parsed a single time.  A JSON ``null`` document
+    gives a VARIANT null, which is not SQL NULL.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    size = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>"))
-    return F.when(size == 1, F.try_variant_get(wrapped, "$[0]", "variant"))
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    single = F.filter(F.array(items), lambda a: F.array_size(a) == 1)
+    return F.get(single, 0).getItem(0)
 
 
 def is_object(v: Column) -> Column:
@@ -52,5 +53,9 @@ def page_items(body: Column) -> Column:
     it is an array, else of the body itself when the body is an array.  An
     unreadable body gives null.
     """
-    doc = one_document(body)
+    return document_items(one_document(body))
+
+
+def document_items(doc: Column) -> Column:
+    """:func:`page_items` of an already parsed page document."""
     return F.coalesce(array_items(doc, "$.value"), array_items(doc, "$.values"), array_items(doc, "$"))

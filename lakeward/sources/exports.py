@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions import blank_to_null, is_object, iso_timestamp, one_document, page_items
-from lakeward.functions.json import array_items, string_field
+from lakeward.functions import blank_to_null, is_object, iso_timestamp, one_document
+from lakeward.functions.json import array_items, document_items, string_field
 
 PAGE_KEY = ["account_id", "endpoint", "page_no", "body"]
 
@@ -31,7 +31,11 @@ def export_items(exports: DataFrame, endpoint: str | None = None) -> DataFrame:
     Columns: account_id, endpoint, page_no, pos (0-based place in the page)
     and item (VARIANT).
     """
-    pages = distinct_pages(exports, endpoint).withColumn("items", page_items(F.col("body")))
+    pages = (
+        distinct_pages(exports, endpoint)
+        .withColumn("__doc", one_document(F.col("body")))
+        .withColumn("items", document_items(F.col("__doc")))
+    )
     return pages.select(
         "account_id", "endpoint", "page_no", F.posexplode("items").alias("pos", "item")
     )
