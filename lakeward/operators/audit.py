@@ -128,24 +128,30 @@ SESSION_GAP = "30 minutes"
 def user_sessions(audit: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions per user: a gap over ``gap_minutes`` starts a new one.
 
-    Sessions are first found within each (user, UTC day) in parallel, so a
-    very active user is spread over many tasks; the per-day pieces, far
-    fewer than events, are then joined across midnight per user.  Distinct
-    operations travel as small sets (bounded by the operation vocabulary).
+    Events are first rolled up into cells of one gap's width per user.  A
+    cell spans less than the gap, so no gap inside it can end a session and
+    every cell lies within one session.  The roll-up is an aggregation with
+    map-side partial results, so a very active user is spread over every
+    task, and each user keeps at most one cell per gap width of time (48 a
+    day for 30 minutes), whatever the number of events.  Sessions are then
+    found over a user's cells in time order: a cell starts a session when
+    its first event comes more than the gap after the latest event before
+    it.  Distinct operations travel as small sets (bounded by the operation
+    vocabulary).
     """
+    width = int(gap_minutes) * _MICROS_PER_MINUTE
     events = distinct_events(audit).select("user_id", "creation_time", "operation")
-    pieces = (
-        events.groupBy("user_id", utc_date(F.col("creation_time")).alias("day"),
-                       F.session_window("creation_time", f"{int(gap_minutes)} minutes"))
+    cells = (
+        events.groupBy("user_id", F.floor(F.unix_micros("creation_time") / F.lit(width)).alias("cell"))
         .agg(
             F.min("creation_time").alias("start"), F.max("creation_time").alias("end"),
             F.count(F.lit(1)).alias("events"), F.collect_set("operation").alias("ops"),
         )
     )
-    w = Window.partitionBy("user_id").orderBy("start", "end")
+    w = Window.partitionBy("user_id").orderBy("cell")
     prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    flagged = pieces.withColumn("new", F.when(prev_end.isNull() | (F.col("start") > prev_end + gap), 1).otherwise(0))
+    flagged = cells.withColumn("new", F.when(prev_end.isNull() | (F.col("start") > prev_end + gap), 1).otherwise(0))
     numbered = flagged.withColumn("session", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy("user_id", "session").agg(
         F.min("start").alias("session_start"), F.max("end").alias("session_end"),

@@ -22,7 +22,10 @@ def load_billing(spark: SparkSession, export: DataFrame, path: str) -> DataFrame
     Lines are de-duplicated, null currency becomes USD, and a line already
     in the table is not written again (null-safe comparison of every
     column), so reloading an export or one that repeats earlier lines adds
-    nothing.  A late line lands in its usage_date partition.  Returns the
+    nothing.  A late line lands in its usage_date partition.  Rows are
+    rebalanced on usage_date before the write: adaptive execution keeps a
+    day's rows together in few files but splits a day too large for one
+    task, so a hot day never funnels into a single writer.  Returns the
     table as read back.
     """
     lines = billing_lines(export)
@@ -30,7 +33,7 @@ def load_billing(spark: SparkSession, export: DataFrame, path: str) -> DataFrame
         current = spark.read.parquet(path).select(*BILLING_COLUMNS)
         cond = [lines[c].eqNullSafe(current[c]) for c in BILLING_COLUMNS]
         lines = lines.join(current, cond, "left_anti")
-    lines.repartition("usage_date").write.mode("append").partitionBy("usage_date").parquet(path)
+    lines.hint("rebalance", "usage_date").write.mode("append").partitionBy("usage_date").parquet(path)
     return spark.read.parquet(path).select(*BILLING_COLUMNS)
 
 
