@@ -13,8 +13,13 @@ def collection_closure(collections: DataFrame, extra_nodes: DataFrame | None = N
     """(account_id, collection, ancestor, distance) for every collection and each of
     its ancestors, itself included at distance 0.
 
-    Chains are followed to any depth; a cycle in the parent links ends
-    because pairs already found are dropped each round.
+    Built by path doubling: each round joins the pairs found so far with
+    themselves, so after round k every pair up to 2^k levels apart is known
+    with its shortest distance (a shortest path splits at its middle into
+    two shortest halves).  Chains of any depth take about log2(depth) + 2
+    rounds.  A round that adds no pair ends the loop, which also ends it on
+    a cycle in the parent links.  Each round is checkpointed to the shared
+    checkpoint folder, so the plan stays short and survives lost executors.
     """
     checkpoint_root(collections.sparkSession)
     parent = (
@@ -24,28 +29,25 @@ def collection_closure(collections: DataFrame, extra_nodes: DataFrame | None = N
     nodes = parent.select("account_id", "collection")
     if extra_nodes is not None:
         nodes = nodes.unionByName(extra_nodes.select("account_id", "collection")).distinct()
+    keys = ["account_id", "collection", "ancestor"]
+    selves = nodes.select("account_id", "collection", F.col("collection").alias("ancestor"), F.lit(0).alias("distance"))
     links = parent.filter(F.col("parent").isNotNull()).select(
-        "account_id", F.col("collection").alias("ancestor"), F.col("parent").alias("up")
+        "account_id", "collection", F.col("parent").alias("ancestor"), F.lit(1).alias("distance")
     )
-    found = nodes.select("account_id", "collection", F.col("collection").alias("ancestor"), F.lit(0).alias("distance"))
-    found = found.checkpoint()
-    frontier = found
-    distance = 0
+    found = selves.unionByName(links).groupBy(*keys).agg(F.min("distance").alias("distance")).checkpoint()
+    pairs = found.count()
     while True:
-        distance += 1
-        nxt = (
-            frontier.join(links, ["account_id", "ancestor"])
-            .select("account_id", "collection", F.col("up").alias("ancestor"))
-            .distinct()
-            .join(found.select("account_id", "collection", "ancestor"), ["account_id", "collection", "ancestor"], "left_anti")
-            .withColumn("distance", F.lit(distance))
-            .checkpoint()
+        near = found.select("account_id", "collection", F.col("ancestor").alias("mid"), F.col("distance").alias("d1"))
+        far = found.select("account_id", F.col("collection").alias("mid"), "ancestor", F.col("distance").alias("d2"))
+        joined = near.join(far, ["account_id", "mid"]).select(
+            "account_id", "collection", "ancestor", (F.col("d1") + F.col("d2")).alias("distance")
         )
-        if nxt.isEmpty():
-            break
-        found = found.unionByName(nxt).checkpoint()
-        frontier = nxt
-    return found
+        nxt = found.unionByName(joined).groupBy(*keys).agg(F.min("distance").alias("distance")).checkpoint()
+        grown = nxt.count()
+        found = nxt
+        if grown == pairs:
+            return found
+        pairs = grown
 
 
 def effective_roles(collections: DataFrame, grants: DataFrame) -> DataFrame:
