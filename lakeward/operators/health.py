@@ -12,10 +12,11 @@ pillar is the share of a domain's distinct assets that meet one condition:
 - ``sharing``: it belongs to a data product;
 - ``usage``: the audit log shows it used in the period.
 
-Conditions that come from other tables are gathered as one distinct set of
-``(guid, pillar)`` marks, joined to the assets once on ``guid``; all counts
-are aggregates with partial results before the shuffle, so a hot asset or a
-large domain never lands whole in one task.
+Conditions that come from other tables are gathered as ``(guid, pillar)``
+marks, rolled up to one row of flags per guid and joined to the distinct
+assets once on ``guid``; every count is an aggregate with partial results
+before the shuffle, so a hot asset or a large domain never lands whole in
+one task.
 """
 
 from __future__ import annotations
@@ -91,31 +92,23 @@ def health_controls(
     is_label = F.col("classification").startswith(SENSITIVITY_PREFIX)
     used = audit.filter((F.col("creation_time") >= start) & (F.col("creation_time") < end))
     marks = reduce(DataFrame.unionByName, [
-        _marks("classification", F.col("asset_id"), classifications.filter(~is_label)),
-        _marks("policy", F.col("asset_id"), classifications.filter(is_label)),
+        classifications.select(F.col("asset_id").alias("guid"),
+                               F.when(is_label, "policy").otherwise("classification").alias("pillar")),
         _marks("terms", F.explode("entity_guids"), terms),
         _marks("sharing", F.explode("asset_ids"), products),
         _marks("usage", F.col("item_id"), used),
-    ]).distinct()
-
-    domains = own.select("guid", "account_id", "domain")
-    marked = (
-        marks.join(domains, "guid")
-        .groupBy("account_id", "domain")
-        .pivot("pillar", ["classification", "terms", "policy", "sharing", "usage"])
-        .agg(F.count(F.lit(1)))
-    )
-    base = own.groupBy("account_id", "domain").agg(
+    ]).filter(F.col("guid").isNotNull())
+    marked = ["classification", "terms", "policy", "sharing", "usage"]
+    flags = marks.groupBy("guid").pivot("pillar", marked).agg(F.count(F.lit(1)))
+
+    counts = own.join(flags, "guid", "left").groupBy("account_id", "domain").agg(
         F.count(F.lit(1)).alias("assets"),
         *[F.count_if(p).alias(p) for p in ["scanning", "curation", "quality"]],
+        *[F.count_if(F.col(p) > 0).alias(p) for p in marked],
     )
-    wide = base.join(marked, ["account_id", "domain"], "left")
-    long = wide.select(
+    long = counts.select(
         "account_id", "domain", "assets",
-        F.inline(F.array(*[
-            F.struct(F.lit(p).alias("pillar"), F.coalesce(F.col(p), F.lit(0)).cast("bigint").alias("covered"))
-            for p in PILLARS
-        ])),
+        F.inline(F.array(*[F.struct(F.lit(p).alias("pillar"), F.col(p).cast("bigint").alias("covered")) for p in PILLARS])),
     ).withColumn("value", F.col("covered") / F.col("assets"))
 
     per_domain = long.groupBy("account_id", "domain").agg(F.avg("value").alias("domain_score"))
