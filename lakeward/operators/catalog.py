@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions import blank_to_null, round_half_up, utc_date
+from lakeward.operators.ordering import positions
 
 # Price of one governed asset per day, and the days in a billing month.
 GOVERNED_ASSET_DAILY_PRICE = Decimal("0.0165")
@@ -135,15 +136,19 @@ def lineage_volume(accounts: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def data_product_stats(products: DataFrame) -> DataFrame:
-    """Products ranked by asset count per account, with account totals."""
+    """Products ranked by asset count per account, with account totals.
+
+    Ranks come from :func:`positions`, so an account holding most products
+    is still ranked across many tasks.
+    """
     one = products.filter(F.col("id").isNotNull()).groupBy("account_id", F.col("id").alias("product_id")).agg(
         F.min(F.struct("name", "asset_count", "status")).alias("p")
     ).select("account_id", "product_id", "p.name", "p.asset_count", "p.status")
-    w = Window.partitionBy("account_id").orderBy(F.col("asset_count").desc(), F.col("product_id").asc())
     totals = one.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("products"), F.sum("asset_count").cast("bigint").alias("total_assets")
     )
-    return one.withColumn("rank", F.row_number().over(w).cast("int")).join(totals, "account_id").select(
+    ranked = positions(one, ["account_id"], [F.col("asset_count").desc(), F.col("product_id").asc()], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int")).join(totals, "account_id").select(
         "account_id", "product_id", "name", "asset_count", "status", "rank", "products", "total_assets"
     )
 

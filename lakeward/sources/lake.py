@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions import blank_to_null, lower_trim, one_document
+from lakeward.operators.ordering import with_previous
 
 _TABLE_PATH = r"^Tables/([^/]+)$"
 
@@ -86,13 +87,14 @@ def sensitivity_history(commits: DataFrame) -> DataFrame:
 
     The level is the trimmed, lower-cased sensitivity of each metaData
     version; a row is emitted whenever it differs (null-safe) from the
-    previous metaData version of the same table.
+    previous metaData version of the same table.  The previous version is
+    found with :func:`with_previous`, so a table with a very long log does
+    not sit in one task.
     """
-    from pyspark.sql import Window
-
     meta = metadata_actions(commits).withColumn("level", lower_trim(sensitivity_of(F.col("properties"))))
-    w = Window.partitionBy("lakehouse_id", "table_path").orderBy("version")
-    prev = meta.withColumn("old_level", F.lag("level").over(w))
+    prev = with_previous(meta, ["lakehouse_id", "table_path"], [F.col("version")], ["level"]).withColumnRenamed(
+        "prev_level", "old_level"
+    )
     changed = prev.filter(~F.col("level").eqNullSafe(F.col("old_level")))
     change = (
         F.when(F.col("old_level").isNull(), F.lit("set"))
