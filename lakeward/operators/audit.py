@@ -102,16 +102,15 @@ def alert_contributions(events: DataFrame) -> DataFrame:
     return events.select("user_id", F.inline(items))
 
 
-def audit_alerts(audit: DataFrame) -> DataFrame:
-    """Alerts per rule, user and window: mass export, failed sign-ins, off-hours
-    activity, external sharing and admin changes.
-
-    Every rule's windows come out of one aggregation with map-side partial
-    sums, so a very active account does not concentrate in one task.
-    """
-    sums = alert_contributions(distinct_events(audit)).groupBy("rule", "user_id", "window_start", "window_end").agg(
+def alert_sums(events: DataFrame) -> DataFrame:
+    """Per rule, user and window: the summed contributions of ``events`` (no threshold applied)."""
+    return alert_contributions(events).groupBy("rule", "user_id", "window_start", "window_end").agg(
         F.sum("value").cast("bigint").alias("value")
     )
+
+
+def firing(sums: DataFrame) -> DataFrame:
+    """The (rule, user, window) sums that reach their rule's threshold."""
     v, r = F.col("value"), F.col("rule")
     fires = (
         ((r == "mass_export") & (v > MASS_EXPORT_ROWS))
@@ -122,6 +121,16 @@ def audit_alerts(audit: DataFrame) -> DataFrame:
     return sums.filter(fires).select("rule", "user_id", "window_start", "window_end", "value")
 
 
+def audit_alerts(audit: DataFrame) -> DataFrame:
+    """Alerts per rule, user and window: mass export, failed sign-ins, off-hours
+    activity, external sharing and admin changes.
+
+    Every rule's windows come out of one aggregation with map-side partial
+    sums, so a very active account does not concentrate in one task.
+    """
+    return firing(alert_sums(distinct_events(audit)))
+
+
 SESSION_GAP = "30 minutes"
 
 

@@ -1,4 +1,4 @@
-"""Streaming audit jobs: the event archive and hourly activity counts."""
+"""Streaming audit jobs: the event archive, hourly activity counts and security alerts."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions import utc_date, utc_hour_start
+from lakeward.operators.audit import alert_sums, firing
 from lakeward.streaming.runner import partials_sink, read_partials, run_to_end
 
 # Events may arrive this long after their event time; retried blobs arrive
@@ -76,3 +77,26 @@ def hourly_counts(spark: SparkSession, partials: str) -> DataFrame:
         F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
         F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
     )
+
+
+ALERT_PARTIAL = "rule string, user_id string, window_start timestamp, window_end timestamp, value bigint"
+
+
+def alert_stream(stream: DataFrame, partials: str, checkpoint: str, delay: str = LATE_ARRIVAL) -> None:
+    """Stream per-batch alert window sums of events seen for the first time.
+
+    Events are de-duplicated on record_id with state bounded by the arrival
+    watermark, so an event up to ``delay`` late is still counted, once.
+    Each micro-batch writes its partial sums under its batch id.
+    """
+    firsts = deduplicated(stream, ["record_id"], delay)
+    writer = firsts.writeStream.foreachBatch(partials_sink(partials, alert_sums))
+    run_to_end(writer, checkpoint)
+
+
+def alerts(spark: SparkSession, partials: str) -> DataFrame:
+    """Alerts that fire once the partial sums of all batches so far are added up."""
+    sums = read_partials(spark, partials, ALERT_PARTIAL).groupBy("rule", "user_id", "window_start", "window_end").agg(
+        F.sum("value").cast("bigint").alias("value")
+    )
+    return firing(sums)

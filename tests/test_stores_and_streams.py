@@ -142,3 +142,23 @@ def test_profile_approx_within_five_percent(spark, data_dir):
         n = audit.select(c).filter(F.col(c).isNotNull()).distinct().count()
         est = approx[c].distinct_estimate
         assert (est == n) if n <= 20 else abs(est - n) <= 0.05 * n, c
+
+
+def test_alert_stream_with_restart_equals_batch(spark, data_dir, scratch):
+    from lakeward.operators.audit import audit_alerts
+
+    df = spark.read.parquet(str(data_dir / "sf0.01" / "audit_records.parquet"))
+    ranked = df.withColumn("__q", F.ntile(2).over(Window.orderBy("content_created_at", "record_id", "content_uri")))
+    folder = Path(scratch) / "in"
+    for i in range(2):
+        ranked.filter(F.col("__q") == i + 1).drop("__q").coalesce(1).write.parquet(str(folder / f"part{i}"))
+    src = Path(scratch) / "src" / "audit_records.parquet"
+    src.mkdir(parents=True)
+    partials, ck = f"{scratch}/partials", f"{scratch}/ck"
+    for i in range(2):
+        _stage(folder, src, i)
+        audit_stream.alert_stream(table_stream(spark, str(src.parent), "audit_records"), partials, ck)
+    audit_stream.alert_stream(table_stream(spark, str(src.parent), "audit_records"), partials, ck)  # restart, no new data
+    got = sorted(tuple(r) for r in audit_stream.alerts(spark, partials).collect())
+    want = sorted(tuple(r) for r in audit_alerts(df).collect())
+    assert got == want and len(want) > 0
