@@ -11,16 +11,25 @@ from lakeward.session import read_table
 from lakeward.sources import lake, messages
 
 
-def _tables(spark: SparkSession, root: str) -> DataFrame:
-    return lake.list_tables(read_table(spark, root, "lake_files"))
+def _entries(spark: SparkSession, root: str) -> DataFrame:
+    """The listing reduced to lakehouses and tables, read once and checkpointed.
 
+    Every later branch (table list, lakehouse list, entity matching) reads
+    this small result instead of scanning the listing again.
+    """
+    return lake.lakehouse_entries(read_table(spark, root, "lake_files")).checkpoint()
 
-def _harvest(spark: SparkSession, root: str) -> DataFrame:
-    return lake.harvest_table_properties(_tables(spark, root), read_table(spark, root, "table_commits"))
 
+def _tables(spark: SparkSession, root: str, entries: DataFrame | None = None) -> DataFrame:
+    return lake.tables_of(entries if entries is not None else _entries(spark, root))
 
-def _labelled(spark: SparkSession, root: str) -> DataFrame:
-    harvested = labels.map_labels(_harvest(spark, root))
+
+def _harvest(spark: SparkSession, root: str, entries: DataFrame | None = None) -> DataFrame:
+    return lake.harvest_table_properties(_tables(spark, root, entries), read_table(spark, root, "table_commits"))
+
+
+def _labelled(spark: SparkSession, root: str, entries: DataFrame | None = None) -> DataFrame:
+    harvested = labels.map_labels(_harvest(spark, root, entries))
     return labels.resolve_entities(harvested, read_table(spark, root, "catalog_assets"))
 
 
@@ -86,10 +95,9 @@ def classification_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def classification_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per lakehouse: tables and outcome counts, zeros for lakehouses without tables."""
-    listing = read_table(spark, root, "lake_files")
-    lakehouses = listing.groupBy("lakehouse_id").agg(F.min("account_id").alias("account_id"))
-    out = labels.classification_outcomes(_labelled(spark, root))
-    return labels.classification_summary(out, lakehouses)
+    entries = _entries(spark, root)
+    out = labels.classification_outcomes(_labelled(spark, root, entries))
+    return labels.classification_summary(out, lake.lakehouses_of(entries))
 
 
 def label_attach(spark: SparkSession, root: str) -> DataFrame:

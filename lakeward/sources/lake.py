@@ -11,19 +11,39 @@ from lakeward.operators.ordering import with_previous
 _TABLE_PATH = r"^Tables/([^/]+)$"
 
 
+def lakehouse_entries(listing: DataFrame) -> DataFrame:
+    """The listing reduced to one row per lakehouse and table, in one aggregation.
+
+    A table is a directory directly under ``Tables/``; the directory flag is
+    compared as lower-cased text, so null and other text are not
+    directories.  Every other path of a lakehouse folds into one row with a
+    null table_name, so a lakehouse without tables is still listed.  The
+    aggregation is partial before the shuffle, so the many files of a
+    lakehouse collapse in each task.  Columns: lakehouse_id, table_name,
+    account_id (the smallest seen).
+    """
+    is_table = (F.lower("is_directory") == "true") & F.col("path").rlike(_TABLE_PATH)
+    name = F.when(is_table, F.regexp_extract("path", _TABLE_PATH, 1))
+    return listing.groupBy("lakehouse_id", name.alias("table_name")).agg(F.min("account_id").alias("account_id"))
+
+
+def tables_of(entries: DataFrame) -> DataFrame:
+    """Tables of :func:`lakehouse_entries`: account_id, lakehouse_id, table_name."""
+    return entries.filter(F.col("table_name").isNotNull()).select("account_id", "lakehouse_id", "table_name")
+
+
+def lakehouses_of(entries: DataFrame) -> DataFrame:
+    """Every lakehouse of :func:`lakehouse_entries` with its account: lakehouse_id, account_id."""
+    return entries.groupBy("lakehouse_id").agg(F.min("account_id").alias("account_id"))
+
+
 def list_tables(listing: DataFrame) -> DataFrame:
     """Tables of each lakehouse: directories directly under ``Tables/``.
 
-    The directory flag is compared as lower-cased text, so null and other
-    text are not directories.  Files, nested folders (``Tables/dbo/x``),
-    ``Tables`` itself and paths outside it are dropped.
-    Columns: account_id, lakehouse_id, table_name.
+    Files, nested folders (``Tables/dbo/x``), ``Tables`` itself and paths
+    outside it are dropped.  Columns: account_id, lakehouse_id, table_name.
     """
-    return (
-        listing.filter((F.lower("is_directory") == "true") & F.col("path").rlike(_TABLE_PATH))
-        .select("account_id", "lakehouse_id", F.regexp_extract("path", _TABLE_PATH, 1).alias("table_name"))
-        .dropDuplicates(["lakehouse_id", "table_name"])
-    )
+    return tables_of(lakehouse_entries(listing))
 
 
 def metadata_actions(commits: DataFrame) -> DataFrame:
