@@ -3,13 +3,16 @@
 Each query's reference SQL (``plans/sql/<query>.sql``) states what the
 query returns over views named after the raw tables.  :func:`compare`
 runs both and reports the rows that differ, after normalising types
-(timestamps to UTC, decimals and floats to a tolerance, arrays to tuples).
+(timestamps to UTC, decimals and floats to a tolerance, arrays to tuples,
+JSON object or array text to its parsed value, so key order and spacing do
+not matter).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 from pathlib import Path
 
@@ -58,6 +61,11 @@ def _norm(v, places: int):
         return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
     if hasattr(v, "asDict"):
         return tuple(_norm(x, places) for x in v)
+    if isinstance(v, str) and v[:1] in ("{", "["):
+        try:
+            return ("json", _norm(json.loads(v), places))
+        except ValueError:
+            return v
     return v
 
 
