@@ -12,14 +12,17 @@ from lakeward.functions import utc_date, utc_hour_of_day
 _MICROS_PER_MINUTE = 60_000_000
 
 
-def distinct_events(audit: DataFrame) -> DataFrame:
+def distinct_events(audit: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per record_id: retried blobs and blobs listed twice count once.
 
     Copies of an event can differ in small ways (a retried blob may lack
     the client address), so the first arrival (earliest blob time, then
     blob URI) is kept, preferring a copy that has the client address.
+    ``columns`` limits what is carried through the shuffle to what the
+    caller reads (all columns by default), so a large payload only travels
+    when it is used.
     """
-    cols = [c for c in audit.columns if c != "record_id"]
+    cols = [c for c in (columns or audit.columns) if c != "record_id"]
     order = F.struct("content_created_at", "content_uri", F.col("client_ip").isNull(), "client_ip")
     first = F.min_by(F.struct(*cols), order)
     return audit.groupBy("record_id").agg(first.alias("e")).select("record_id", "e.*")
@@ -49,7 +52,7 @@ def asset_usage(audit: DataFrame) -> DataFrame:
     events N, there are at most sqrt(2N) of them, which bounds the
     broadcast side of the join back.
     """
-    events = distinct_events(audit.filter(F.col("item_id").isNotNull()))
+    events = distinct_events(audit.filter(F.col("item_id").isNotNull()), ["item_id", "user_id", "creation_time"])
     per_item = events.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("uses"),
         F.count_distinct("user_id").alias("users"),
@@ -128,7 +131,7 @@ def audit_alerts(audit: DataFrame) -> DataFrame:
     Every rule's windows come out of one aggregation with map-side partial
     sums, so a very active account does not concentrate in one task.
     """
-    return firing(alert_sums(distinct_events(audit)))
+    return firing(alert_sums(distinct_events(audit, ["user_id", "creation_time", "operation", "payload"])))
 
 
 SESSION_GAP = "30 minutes"
@@ -149,7 +152,7 @@ def user_sessions(audit: DataFrame, gap_minutes: int = 30) -> DataFrame:
     vocabulary).
     """
     width = int(gap_minutes) * _MICROS_PER_MINUTE
-    events = distinct_events(audit).select("user_id", "creation_time", "operation")
+    events = distinct_events(audit, ["user_id", "creation_time", "operation"])
     cells = (
         events.groupBy("user_id", F.floor(F.unix_micros("creation_time") / F.lit(width)).alias("cell"))
         .agg(
@@ -196,7 +199,8 @@ def minimum_necessary_view(audit: DataFrame, workload: str = "Analytics", salt:
     """Restricted view: payload dropped, users hashed with a salt, IPs masked, year only."""
     ip = F.col("client_ip")
     masked = F.when(ip.rlike(_IPV4), F.concat(F.regexp_extract(ip, r"^(\d+\.\d+\.\d+)\.", 1), F.lit(".x")))
-    return distinct_events(audit.filter(F.col("workload") == workload)).select(
+    kept = ["creation_time", "operation", "user_id", "client_ip", "item_id"]
+    return distinct_events(audit.filter(F.col("workload") == workload), kept).select(
         "record_id",
         F.year(utc_date(F.col("creation_time"))).alias("event_year"),
         "operation",
