@@ -76,17 +76,20 @@ def health_controls(
     end = F.lit(as_of).cast("timestamp")
     start = end - F.expr(f"INTERVAL {int(days)} DAYS")
 
-    one = assets.dropDuplicates(["guid"])
+    # Rows sharing a guid are copies, so each asset's flags are computed
+    # before de-duplicating and only the flags travel through the shuffle.
+    flagged = assets.select(
+        "guid", "account_id", "source_name",
+        F.coalesce(_present("collection"), F.lit(UNASSIGNED_DOMAIN)).alias("domain"),
+        (_present("description").isNotNull() & _present("owner").isNotNull()).alias("curation"),
+        F.coalesce(record_ok, F.lit(False)).alias("quality"),
+    ).dropDuplicates(["guid"])
     scanned = (
         runs.filter((F.lower(F.trim("status")) == SUCCEEDED) & (F.col("start_ts") >= start) & (F.col("start_ts") < end))
         .select("account_id", "source_name").distinct().withColumn("__scanned", F.lit(True))
     )
-    own = one.join(scanned, ["account_id", "source_name"], "left").select(
-        "guid", "account_id",
-        F.coalesce(_present("collection"), F.lit(UNASSIGNED_DOMAIN)).alias("domain"),
-        F.coalesce("__scanned", F.lit(False)).alias("scanning"),
-        (_present("description").isNotNull() & _present("owner").isNotNull()).alias("curation"),
-        F.coalesce(record_ok, F.lit(False)).alias("quality"),
+    own = flagged.join(scanned, ["account_id", "source_name"], "left").select(
+        "guid", "account_id", "domain", F.coalesce("__scanned", F.lit(False)).alias("scanning"), "curation", "quality",
     )
 
     is_label = F.col("classification").startswith(SENSITIVITY_PREFIX)
