@@ -30,7 +30,10 @@ def load_billing(spark: SparkSession, export: DataFrame, path: str) -> DataFrame
     """
     lines = billing_lines(export)
     if _table_exists(spark, path):
-        current = spark.read.parquet(path).select(*BILLING_COLUMNS)
+        # Only the days the export touches are read back: a semi join on
+        # the partition column lets Spark prune every other day folder.
+        days = lines.select("usage_date").distinct()
+        current = spark.read.parquet(path).join(days, "usage_date", "left_semi").select(*BILLING_COLUMNS)
         cond = [lines[c].eqNullSafe(current[c]) for c in BILLING_COLUMNS]
         lines = lines.join(current, cond, "left_anti")
     lines.hint("rebalance", "usage_date").write.mode("append").partitionBy("usage_date").parquet(path)
