@@ -32,15 +32,17 @@ def ingest_window(audit: DataFrame, as_of: dt.datetime, minutes: int = 600) -> D
     """Events of the blobs listed in ``[as_of - minutes, as_of)``, skipping blobs without a URI.
 
     A blob listed twice gives its events once; the same event in two blobs
-    gives two rows.
+    gives two rows.  When copies within one blob differ, the smallest (by
+    the output columns in order) is kept, so every run gives the same rows.
     """
     end = F.lit(as_of).cast("timestamp")
     start = end - F.expr(f"INTERVAL {int(minutes)} MINUTES")
     selected = audit.filter(
         (F.col("content_uri") != "") & (F.col("content_created_at") >= start) & (F.col("content_created_at") < end)
     )
-    return selected.dropDuplicates(["content_uri", "record_id"]).select(
-        "content_uri", "record_id", "content_created_at", "creation_time", "operation", "user_id", "item_id"
+    kept = ["content_created_at", "creation_time", "operation", "user_id", "item_id"]
+    return selected.groupBy("content_uri", "record_id").agg(F.min(F.struct(*kept)).alias("e")).select(
+        "content_uri", "record_id", *[f"e.{c}" for c in kept]
     )
 
 

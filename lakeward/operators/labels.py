@@ -126,9 +126,7 @@ def classification_outcomes(labelled: DataFrame, failures: DataFrame | None = No
     """
     df = labelled
     if failures is not None:
-        failed = failures.select("lakehouse_id", "table_name", F.col("stage").alias("failed_stage")).dropDuplicates(
-            ["lakehouse_id", "table_name"]
-        )
+        failed = failures.groupBy("lakehouse_id", "table_name").agg(F.min("stage").alias("failed_stage"))
         df = df.join(failed, ["lakehouse_id", "table_name"], "left")
     else:
         df = df.withColumn("failed_stage", F.lit(None).cast("string"))

@@ -74,7 +74,8 @@ def match_merge(master: DataFrame, changes: DataFrame) -> DataFrame:
     party with partial results before the shuffle, so a party with very
     many changes does not sit whole in one task.
     """
-    m = master.select(*PARTY_COLUMNS).dropDuplicates(["party_id"])
+    latest = F.max(F.struct("modified_ts", *PARTY_FIELDS, "source")).alias("p")
+    m = master.groupBy("party_id").agg(latest).select("party_id", *[f"p.{c}" for c in PARTY_COLUMNS[1:]])
     known_ids = m.select(F.col("party_id").alias("__known_id"), F.lit(True).alias("__known"))
     key_owner = (
         m.select(party_match_key(F.col("legal_name"), F.col("birth_date")).alias("__key"), "party_id")

@@ -121,7 +121,9 @@ def profile_run_costs(runs: DataFrame) -> DataFrame:
 
 def recent_profile_runs(runs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` newest data-quality runs per account, with the count not shown."""
-    one = runs.filter(F.col("run_id").isNotNull()).dropDuplicates(["account_id", "run_id"])
+    one = runs.filter(F.col("run_id").isNotNull()).groupBy("account_id", "run_id").agg(
+        F.min(F.struct("status", "sku", "start_time")).alias("r")
+    ).select("account_id", "run_id", "r.*")
     w = Window.partitionBy("account_id").orderBy(F.col("start_time").desc_nulls_last(), F.col("run_id").asc())
     top = one.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     counts = one.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))

@@ -19,7 +19,10 @@ r AS (
          json_extract_string(item, '$.sku') AS sku, CASE WHEN regexp_extract(json_extract_string(item, '$.startTime'), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,7})?(Z|z|[+-]\d{2}:?\d{2})?$', ['d', 't', 'f', 'z']).d <> '' THEN try_strptime(regexp_extract(json_extract_string(item, '$.startTime'), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,7})?(Z|z|[+-]\d{2}:?\d{2})?$', ['d', 't', 'f', 'z']).d || ' ' || regexp_extract(json_extract_string(item, '$.startTime'), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,7})?(Z|z|[+-]\d{2}:?\d{2})?$', ['d', 't', 'f', 'z']).t, '%Y-%m-%d %H:%M:%S') + to_microseconds(CASE WHEN regexp_extract(json_extract_string(item, '$.startTime'), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,7})?(Z|z|[+-]\d{2}:?\d{2})?$', ['d', 't', 'f', 'z']).f = '' THEN 0 ELSE CAST(rpad(substr(regexp_extract(json_extract_string(item, '$.startTime'), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,7})?(Z|z|[+-]\d{2}:?\d{2})?$', ['d', 't', 'f', 'z']).f, 2, 6), 6, '0') AS BIGINT) END) - to_minutes(CASE WHEN regexp_extract(json_extract_string(item, '$.startTime'), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,7})?(Z|z|[+-]\d{2}:?\d{2})?$', ['d', 't', 'f', 'z']).z IN ('', 'Z', 'z') THEN 0 ELSE (CASE WHEN left(regexp_extract(json_extract_string(item, '$.startTime'), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,7})?(Z|z|[+-]\d{2}:?\d{2})?$', ['d', 't', 'f', 'z']).z, 1) = '-' THEN -1 ELSE 1 END) * (CAST(substr(regexp_extract(json_extract_string(item, '$.startTime'), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,7})?(Z|z|[+-]\d{2}:?\d{2})?$', ['d', 't', 'f', 'z']).z, 2, 2) AS INT) * 60 + CAST(right(regexp_extract(json_extract_string(item, '$.startTime'), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,7})?(Z|z|[+-]\d{2}:?\d{2})?$', ['d', 't', 'f', 'z']).z, 2) AS INT)) END) END AS start_time
   FROM items
 ),
-one AS (SELECT * FROM r WHERE run_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY account_id, run_id) = 1),
+one AS (
+  SELECT * FROM r WHERE run_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY account_id, run_id ORDER BY status NULLS FIRST, sku NULLS FIRST, start_time NULLS FIRST) = 1
+),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY start_time DESC NULLS LAST, run_id) AS rank,
          count(*) OVER (PARTITION BY account_id) AS n

@@ -177,7 +177,10 @@ def _brute_merge(master, changes):
     fields = records.PARTY_FIELDS
     m = {}
     for r in master:
-        m.setdefault(r["party_id"], r)
+        order = tuple((r[c] is not None, r[c]) for c in ["modified_ts", *fields, "source"])
+        cur = m.get(r["party_id"])
+        if cur is None or order > tuple((cur[c] is not None, cur[c]) for c in ["modified_ts", *fields, "source"]):
+            m[r["party_id"]] = r
     owner = {}
     for pid, r in m.items():
         n = _norm(r["legal_name"])
@@ -226,6 +229,7 @@ def test_match_merge_matches_brute_force(spark):
         ("P2", "Bob Stone", None, D(1980, 5, 5), "PERSON", None, T(2024, 1, 1), "crm"),
         ("P3", "bob  stone", "B.", D(1980, 5, 5), "PERSON", 0.9, T(2024, 2, 1), "crm"),   # same key as P2
         ("P4", "Quiet Co", "Quiet", D(2000, 1, 1), "ORG", 0.1, T(2024, 1, 1), "crm"),    # no changes
+        ("P4", "Quiet Co", "Quiet Old", D(2000, 1, 1), "ORG", 0.1, T(2023, 1, 1), "crm"),  # older version of P4
         ("P5", None, "Nameless", None, None, None, T(2024, 1, 1), "crm"),
     ]
     changes = [
