@@ -59,7 +59,8 @@ def match_merge(master: DataFrame, changes: DataFrame) -> DataFrame:
     """Match, merge or insert changed party records; the newest non-null value of each field wins.
 
     Both inputs have ``party_id, legal_name, display_name, birth_date,
-    type_code, dq_score, modified_ts, source``.  A change joins the master
+    type_code, dq_score, modified_ts, source``; a party id listed more than
+    once in the master keeps its latest version.  A change joins the master
     party it names by ``party_id``; otherwise the master party with the same
     match key (:func:`party_match_key`, lowest id when the master repeats a
     key); otherwise changes sharing a key form one new party, and a change
