@@ -63,3 +63,18 @@ def test_product_ranks_match_brute_force(spark, data_dir):
             for i, (_, pid, name, count, status) in enumerate(rows, 1):
                 want.add((acct, pid, name, count, status, i, len(rows), total))
         assert {tuple(r) for r in got} == want
+
+
+def test_positions_hold_for_any_partition_count(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["a", "b", None]) if i % 4 else "hot", rnd.randrange(5), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "grp string, score int, id int")
+    order = [F.col("score").asc(), F.col("id").desc()]
+    want = {r.id: r.rn for r in df.withColumn("rn", F.row_number().over(Window.partitionBy("grp").orderBy(*order))).collect()}
+    for parts in ["1", "3", "17"]:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            got = {r.id: r.position for r in positions(df, ["grp"], order).collect()}
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+        assert got == want, parts
