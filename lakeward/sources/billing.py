@@ -16,6 +16,16 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def touched_days(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
+    """Rows of the fact table at ``path`` on the usage days present in ``lines``.
+
+    A semi join on the partition column lets Spark prune every other day
+    folder (dynamic partition pruning), so a reload reads only those days.
+    """
+    days = lines.select("usage_date").distinct()
+    return spark.read.parquet(path).join(days, "usage_date", "left_semi").select(*BILLING_COLUMNS)
+
+
 def load_billing(spark: SparkSession, export: DataFrame, path: str) -> DataFrame:
     """Append the export's new lines to the fact table at ``path``.
 
@@ -30,10 +40,7 @@ def load_billing(spark: SparkSession, export: DataFrame, path: str) -> DataFrame
     """
     lines = billing_lines(export)
     if _table_exists(spark, path):
-        # Only the days the export touches are read back: a semi join on
-        # the partition column lets Spark prune every other day folder.
-        days = lines.select("usage_date").distinct()
-        current = spark.read.parquet(path).join(days, "usage_date", "left_semi").select(*BILLING_COLUMNS)
+        current = touched_days(spark, path, lines)
         cond = [lines[c].eqNullSafe(current[c]) for c in BILLING_COLUMNS]
         lines = lines.join(current, cond, "left_anti")
     lines.hint("rebalance", "usage_date").write.mode("append").partitionBy("usage_date").parquet(path)
