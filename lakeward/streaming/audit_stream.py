@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions import utc_date, utc_hour_start
 from lakeward.operators.audit import alert_sums, firing
-from lakeward.streaming.runner import partials_sink, read_partials, run_to_end
+from lakeward.streaming.runner import partials_sink, read_partials, run_all_to_end, run_to_end
 
 # Events may arrive this long after their event time; retried blobs arrive
 # within it, so de-duplication state is kept that long.
@@ -59,10 +59,12 @@ def hourly_activity(stream: DataFrame, partials: str, checkpoint: str, delay: st
     adds only rows never seen before, so per-batch counts simply add up.
     """
     hourly = stream.withColumn("window_start", utc_hour_start(F.col("creation_time")))
+    writers = []
     for part, key in (("events", "record_id"), ("users", "user_id")):
         firsts = deduplicated(hourly, [key, "operation", "window_start"], delay)
         writer = firsts.writeStream.foreachBatch(partials_sink(f"{partials}/{part}", _count_per_hour))
-        run_to_end(writer, f"{checkpoint}/{part}")
+        writers.append((writer, f"{checkpoint}/{part}"))
+    run_all_to_end(writers)
 
 
 def hourly_counts(spark: SparkSession, partials: str) -> DataFrame:
