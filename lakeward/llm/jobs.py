@@ -6,7 +6,9 @@ All take ``(spark, root)``, with ``root`` the folder of the Parquet tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeward.llm.decontamination import benchmark_passages, with_coverage
 from lakeward.llm.exact_dedup import exact_duplicates
 from lakeward.session import checkpoint_root, read_table
 
@@ -19,3 +21,12 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of equal texts that each document belongs to, and which one stays."""
     return exact_duplicates(_documents(spark, root))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in benchmark passages, and whether that makes it contaminated."""
+    found = with_coverage(benchmark_passages(_documents(spark, root), read_table(spark, root, "benchmark")))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated", "spans",
+    )
