@@ -5,11 +5,14 @@ All take ``(spark, root)``, with ``root`` the folder of the Parquet tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm.decontamination import benchmark_passages, with_coverage
 from lakeward.llm.exact_dedup import exact_duplicates
+from lakeward.llm.tokens import encode_texts
 from lakeward.session import checkpoint_root, read_table
 
 
@@ -30,3 +33,15 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated", "spans",
     )
+
+
+def token_round_trip(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Token counts of all documents, with digests of their ids and of the text decoded from them.
+
+    ``tokenizer_file`` defaults to ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return encode_texts(_documents(spark, root), path).select(
+        "doc_id", "n_tokens", F.sha2(F.col("ids").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
