@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeward.llm.decontamination import benchmark_passages, with_coverage
 from lakeward.llm.exact_dedup import exact_duplicates
+from lakeward.llm.near_dedup import near_duplicates
 from lakeward.llm.tokens import encode_texts
 from lakeward.session import checkpoint_root, read_table
 
@@ -45,3 +46,8 @@ def token_round_trip(spark: SparkSession, root: str, tokenizer_file: str | None
         "doc_id", "n_tokens", F.sha2(F.col("ids").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to, judged on shingles of four words."""
+    return near_duplicates(_documents(spark, root), words=4)

@@ -20,7 +20,7 @@ CHUNK_BYTES = 1024
 WORDS_KEPT, CHUNKS_KEPT = 400_000, 20_000
 
 #: Unicode white space.  The tokenizer never joins a character that is none with one that follows and is.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
