@@ -7,13 +7,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm.decontamination import benchmark_passages, with_coverage
 from lakeward.llm.exact_dedup import exact_duplicates
 from lakeward.llm.near_dedup import near_duplicates
 from lakeward.llm.tokens import encode_texts
+from lakeward.llm.toxicity import fit_toxicity, score_toxicity
 from lakeward.session import checkpoint_root, read_table
 
 
@@ -22,6 +23,11 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
+def fold(parts: int) -> Column:
+    """The part from 0 to ``parts - 1`` that a document's id falls in."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of equal texts that each document belongs to, and which one stays."""
     return exact_duplicates(_documents(spark, root))
@@ -51,3 +57,10 @@ def token_round_trip(spark: SparkSession, root: str, tokenizer_file: str | None
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to, judged on shingles of four words."""
     return near_duplicates(_documents(spark, root), words=4)
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document; one label in five is held out from learning."""
+    docs = _documents(spark, root)
+    model = fit_toxicity(docs, read_table(spark, root, "labels").filter(fold(5) != 0))
+    return score_toxicity(docs, model).select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
