@@ -99,7 +99,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     found = wanted.select("node", F.col("node").alias("component"))
     for turn in range(STAR_ROUNDS + 1):
         placed = buckets.join(found, "node")
-        pairs = _star_pairs(placed, turn) if turn < STAR_ROUNDS else _open_pairs(placed)
+        pairs = _star_pairs(placed, turn) if turn < STAR_ROUNDS else _open_pairs(placed, sets, percent)
         links = _confirmed(pairs, sketches, sets, percent)
         at = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
         links = links.join(at("a"), "a").join(at("b"), "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
@@ -121,18 +121,36 @@ def _star_pairs(placed: DataFrame, turn: int) -> DataFrame:
     return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
-def _open_pairs(placed: DataFrame) -> DataFrame:
-    """All pairs of a bucket that stand in different components.
+def _open_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a bucket that stand in different components and may be similar enough.
 
-    Texts of the bucket's largest component are compared with the others only.
+    A text can share with other components only the shingles that some other
+    component has.  That bounds its similarity to all of them, and texts with
+    many edits of their own drop out before any pair is formed.  Texts of the
+    bucket's largest component are compared with the others only.
     """
     counts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
     main = counts.groupBy("band").agg(
         F.max(F.struct("n", F.col("component").alias("main"))).alias("m"), F.count(F.lit(1)).alias("parts")
     ).filter("parts > 1").select("band", "m.main")
-    open_rows = placed.join(main, "band")
-    left = open_rows.filter("component <> main").select("band", F.col("node").alias("x"), F.col("component").alias("of_x"))
-    pairs = left.join(open_rows, "band").filter("of_x <> component AND (component = main OR x < node)")
+    rows = stored(placed.join(main, "band"), "open")
+
+    members = sets.join(rows.select("node", "component").distinct(), "node")
+    single = members.select("node", "component", F.explode("shingles").alias("shingle"))
+    spread = single.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    shares = single.join(spread.filter("low < high"), "shingle", "left_semi").groupBy("node").agg(
+        F.count(F.lit(1)).alias("common")
+    )
+    bounds = members.select("node", F.size("shingles").alias("size")).join(shares, "node")
+    rows = stored(rows.join(bounds.filter(F.col("common") * 100 >= F.col("size") * percent), "node"), "open")
+
+    left = rows.filter("component <> main").select(
+        "band", F.col("node").alias("x"), F.col("component").alias("of_x"), F.col("size").alias("size_x"), F.col("common").alias("common_x")
+    )
+    most = F.least("common", "common_x")
+    pairs = left.join(rows, "band").filter("of_x <> component AND (component = main OR x < node)").filter(
+        most * 100 >= (F.col("size") + F.col("size_x") - most) * percent
+    )
     return pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
 
 

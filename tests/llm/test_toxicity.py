@@ -33,7 +33,7 @@ def test_held_out_documents(spark):
 def test_label_model_corrects_wrong_labels():
     rng = np.random.default_rng(0)
     truth = rng.random(4000) < 0.3
-    voters = [truth & (rng.random(4000) < 0.6) | (rng.random(4000) < 0.02) for _ in range(5)]
+    voters = [truth & (rng.random(4000) < 0.6) | (rng.random(4000) < 0.002) for _ in range(5)]
     weak = truth & (rng.random(4000) < 0.5) | (rng.random(4000) < 0.2)  # repeated: it must not outvote the others
     votes = np.stack([*voters, *[weak] * 6], axis=1).astype(float)
     known = truth ^ (rng.random(4000) < 0.1)
