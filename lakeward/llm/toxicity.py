@@ -168,6 +168,16 @@ def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
     )
 
 
+def without_toxic(docs: DataFrame, model: Classifier) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text the model does not call toxic."""
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches, "text"):
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            yield batch.filter(pa.array([model.score(t or b"") < 0.5 for t in texts]))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_blocks(batches, "text"):
         seen = (Counter(), Counter())
