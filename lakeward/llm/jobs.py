@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from lakeward.llm.decontamination import benchmark_passages, with_coverage
 from lakeward.llm.exact_dedup import exact_duplicates
+from lakeward.llm.licenses import license_notices
 from lakeward.llm.near_dedup import near_duplicates
+from lakeward.llm.secrets import secrets_in
 from lakeward.llm.tokens import encode_texts
 from lakeward.llm.toxicity import fit_toxicity, score_toxicity
 from lakeward.session import checkpoint_root, read_table
@@ -64,3 +66,18 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = _documents(spark, root)
     model = fit_toxicity(docs, read_table(spark, root, "labels").filter(fold(5) != 0))
     return score_toxicity(docs, model).select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses that each document names, by phrase and by template."""
+    places = F.col("places").cast("array<bigint>")
+    return license_notices(_documents(spark, root)).select(
+        "doc_id", "n_words", F.size("places").cast("bigint").alias("n_base"),
+        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+    )
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Every finding that may be a secret, with the probability that it is one."""
+    return secrets_in(_documents(spark, root))
