@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeward.llm.decontamination import benchmark_passages, with_coverage
 from lakeward.llm.exact_dedup import exact_duplicates
+from lakeward.llm.language import fit_languages, identify_languages
 from lakeward.llm.licenses import license_notices
 from lakeward.llm.near_dedup import near_duplicates
 from lakeward.llm.secrets import secrets_in
@@ -81,3 +82,12 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Every finding that may be a secret, with the probability that it is one."""
     return secrets_in(_documents(spark, root))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document; one document in four is held out from learning."""
+    docs = _documents(spark, root)
+    field = fit_languages(docs.filter(fold(4) != 2))
+    return identify_languages(docs, field).select(
+        "doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score", "n_switches"
+    )
