@@ -15,6 +15,7 @@ from lakeward.llm.exact_dedup import exact_duplicates
 from lakeward.llm.language import fit_languages, identify_languages
 from lakeward.llm.licenses import license_notices
 from lakeward.llm.near_dedup import near_duplicates
+from lakeward.llm.repeated_spans import remove_repeats
 from lakeward.llm.secrets import secrets_in
 from lakeward.llm.tokens import encode_texts
 from lakeward.llm.toxicity import fit_toxicity, score_toxicity
@@ -91,3 +92,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return identify_languages(docs, field).select(
         "doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score", "n_switches"
     )
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of each document without the byte strings that stand earlier in the corpus."""
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return remove_repeats(_documents(spark, root)).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
