@@ -12,12 +12,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lakeward.llm.textblocks import content_cuts, text_blocks, text_bytes
 
 CHUNK_BYTES = 1024
 #: Bounds of what a task remembers; beyond them it forgets all and goes on.
-WORDS_KEPT, CHUNKS_KEPT = 400_000, 20_000
+WORDS_KEPT, CHUNKS_KEPT = 250_000, 8_000
 
 #: Unicode white space.  The tokenizer never joins a character that is none with one that follows and is.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -35,12 +36,7 @@ class ChunkEncoder:
     """
 
     def __init__(self, tokenizer: str) -> None:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark deals out the cores
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = _tokenizer(tokenizer)
         self.words: dict[str, tuple[str, str]] = {}
         self.chunks: dict[str, tuple[str, str, str, str]] = {}
 
@@ -84,8 +80,12 @@ class ChunkEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> ChunkEncoder:
-    return ChunkEncoder(tokenizer)
+def _tokenizer(definition: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark deals out the cores
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 def chunk_texts(column: pa.Array, mean: int = CHUNK_BYTES) -> list[list[str]]:
@@ -118,7 +118,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer.value)
+        encoder = ChunkEncoder(tokenizer.value)  # its memory ends with the task
         for batch in text_blocks(batches, "text"):
             ids, decoded = zip(*encoder.encode(chunk_texts(batch.column("text"))))
             counts = [i.count(",") + 1 if i else 0 for i in ids]
