@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakeward.llm.decontamination import benchmark_passages, with_coverage
 from lakeward.llm.exact_dedup import exact_duplicates
 from lakeward.llm.language import fit_languages, identify_languages
+from lakeward.llm.language_model import score_texts
 from lakeward.llm.licenses import license_notices
 from lakeward.llm.near_dedup import near_duplicates
 from lakeward.llm.repeated_spans import remove_repeats
@@ -101,3 +102,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a language model finds each document; one document in seven is held out from learning."""
+    docs = _documents(spark, root)
+    return score_texts(docs, docs.filter(fold(7) != 2)).select(
+        "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
