@@ -19,7 +19,9 @@ BANDS, ROWS = 32, 5
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 #: Rounds that compare each text with chosen members of its buckets before the remaining pairs are taken.
-STAR_ROUNDS = 4
+STAR_ROUNDS = 2
+#: Texts of one component, and texts outside it, that are compared at once.
+BLOCK_TEXTS = 64
 #: Standard errors by which an estimate may fall short of the threshold and still be confirmed on full sets.
 MARGIN = 5
 
@@ -99,8 +101,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     found = wanted.select("node", F.col("node").alias("component"))
     for turn in range(STAR_ROUNDS + 1):
         placed = buckets.join(found, "node")
-        pairs = _star_pairs(placed, turn) if turn < STAR_ROUNDS else _open_pairs(placed, sets, percent)
-        links = _confirmed(pairs, sketches, sets, percent)
+        if turn < STAR_ROUNDS:
+            links = _confirmed(_star_pairs(placed, turn), sketches, sets, percent)
+        else:
+            rows = _open_rows(placed, sets, percent)
+            links = _confirmed(_open_pairs(rows, percent), sketches, sets, percent).union(_block_links(rows, sets, percent))
         at = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
         links = links.join(at("a"), "a").join(at("b"), "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
         found = stored(relabelled(found, connected_components(links)), "found")
@@ -121,13 +126,12 @@ def _star_pairs(placed: DataFrame, turn: int) -> DataFrame:
     return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
-def _open_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a bucket that stand in different components and may be similar enough.
+def _open_rows(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Texts of buckets with several components that may still be similar enough to one outside their own.
 
     A text can share with other components only the shingles that some other
     component has.  That bounds its similarity to all of them, and texts with
-    many edits of their own drop out before any pair is formed.  Texts of the
-    bucket's largest component are compared with the others only.
+    many edits of their own drop out before any pair is formed.
     """
     counts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
     main = counts.groupBy("band").agg(
@@ -142,16 +146,68 @@ def _open_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.count(F.lit(1)).alias("common")
     )
     bounds = members.select("node", F.size("shingles").alias("size")).join(shares, "node")
-    rows = stored(rows.join(bounds.filter(F.col("common") * 100 >= F.col("size") * percent), "node"), "open")
+    return stored(rows.join(bounds.filter(F.col("common") * 100 >= F.col("size") * percent), "node"), "open")
 
-    left = rows.filter("component <> main").select(
+
+def _open_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a bucket in different components, none of them the bucket's largest."""
+    small = rows.filter("component <> main")
+    left = small.select(
         "band", F.col("node").alias("x"), F.col("component").alias("of_x"), F.col("size").alias("size_x"), F.col("common").alias("common_x")
     )
     most = F.least("common", "common_x")
-    pairs = left.join(rows, "band").filter("of_x <> component AND (component = main OR x < node)").filter(
+    pairs = left.join(small, "band").filter("of_x <> component AND x < node").filter(
         most * 100 >= (F.col("size") + F.col("size_x") - most) * percent
     )
-    return pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+    return pairs.select(F.col("x").alias("a"), F.col("node").alias("b")).distinct()
+
+
+def _block_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between a bucket's largest component and the texts outside it.
+
+    Both sides are gathered in blocks of about 64 texts, and each pair of
+    blocks is one row whose intersections are counted together; only links
+    leave the task, so a large group of copies forms no pairs.
+    """
+    def blocks(texts: DataFrame, name: str) -> DataFrame:
+        sizes = texts.groupBy("main").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks"))
+        dealt = texts.join(sizes, "main").join(sets, "node").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+        return dealt.groupBy("main", "block").agg(F.collect_list(F.struct("node", "shingles")).alias(name)).drop("block")
+
+    outside = rows.filter("component <> main").select("main", "node").distinct()
+    inside = rows.filter("component = main").select("main", "node").distinct()
+    return blocks(outside, "outside").join(blocks(inside, "inside"), "main").select("outside", "inside").mapInArrow(
+        _matches(percent), "a bigint, b bigint"
+    )
+
+
+def _matches(percent: int):
+    def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                nodes, sizes, texts, shingles = [], [], [], []
+                for side in ("outside", "inside"):
+                    block = batch.column(side).slice(row, 1).flatten()
+                    values = block.field("shingles")
+                    sizes.append(values.value_lengths().to_numpy())
+                    nodes.append(block.field("node").to_numpy())
+                    texts.append(np.repeat(np.arange(len(block)), sizes[-1]))
+                    shingles.append(values.flatten().to_numpy())
+                both = np.intersect1d(*shingles)
+                common = np.zeros((len(nodes[0]), len(nodes[1])), np.float32)
+                for at in range(0, len(both), 16_384):
+                    some, has = both[at : at + 16_384], []
+                    for own, text, size in zip(shingles, texts, sizes):
+                        place = np.minimum(np.searchsorted(some, own), len(some) - 1)
+                        found = some[place] == own
+                        has.append(np.zeros((len(size), len(some)), np.float32))
+                        has[-1][text[found], place[found]] = 1
+                    common += has[0] @ has[1].T
+                near = common * 100 >= (sizes[0][:, None] + sizes[1][None] - common) * percent
+                a, b = np.nonzero(near)
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[0][a]), pa.array(nodes[1][b])], ["a", "b"])
+
+    return matches
 
 
 def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
