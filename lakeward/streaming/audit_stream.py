@@ -7,31 +7,22 @@ from pyspark.sql import functions as F
 
 from lakeward.functions import utc_date, utc_hour_start
 from lakeward.operators.audit import alert_sums, firing
-from lakeward.streaming.runner import partials_sink, read_partials, run_all_to_end, run_to_end
+from lakeward.streaming.runner import first_seen, partials_sink, read_partials, run_all_to_end, run_to_end
 
-# Events may arrive this long after their event time; retried blobs arrive
-# within it, so de-duplication state is kept that long.
-LATE_ARRIVAL = "48 hours"
+def archive_events(stream: DataFrame, archive: str, checkpoint: str) -> None:
+    """Add each event once to a JSON archive partitioned by event date.
 
-
-def deduplicated(stream: DataFrame, keys: list[str], delay: str = LATE_ARRIVAL) -> DataFrame:
-    """Rows once per ``keys``, with de-duplication state bounded by arrival time.
-
-    The watermark is on the blob's arrival (content_created_at), not on the
-    event time, so an event that arrives late is still kept.
+    An event is its record_id under its UTC event date.  Each micro-batch
+    has its own folder within a date, which a replay replaces.
     """
-    return stream.withWatermark("content_created_at", delay).dropDuplicatesWithinWatermark(keys)
-
+    dated = stream.withColumn("event_date", utc_date(F.col("creation_time")))
 
-def archive_events(stream: DataFrame, archive: str, checkpoint: str, delay: str = LATE_ARRIVAL) -> None:
-    """Append each event once to a JSON archive partitioned by event date.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = first_seen(batch, batch_id, f"{checkpoint}-seen", ["record_id", "event_date"], F.col("event_date"))
+        writer = events.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("event_date", "batch_id").json(archive)
 
-    An event is its record_id under its UTC event date.
-    """
-    dated = stream.withColumn("event_date", utc_date(F.col("creation_time")))
-    events = deduplicated(dated, ["record_id", "event_date"], delay)
-    writer = events.writeStream.format("json").option("path", archive).partitionBy("event_date").outputMode("append")
-    run_to_end(writer, checkpoint)
+    run_to_end(dated.writeStream.foreachBatch(write), checkpoint)
 
 
 def archive_counts(spark: SparkSession, archive: str) -> DataFrame:
@@ -50,10 +41,10 @@ def _count_per_hour(batch: DataFrame) -> DataFrame:
     return batch.groupBy("operation", "window_start").agg(F.count(F.lit(1)).alias("n"))
 
 
-def hourly_activity(stream: DataFrame, partials: str, checkpoint: str, delay: str = LATE_ARRIVAL) -> None:
+def hourly_activity(stream: DataFrame, partials: str, checkpoint: str) -> None:
     """Stream distinct events and distinct users per operation and event hour.
 
-    Two de-duplications, each with its own watermark-bounded state: one on
+    Two de-duplications, each against its own stored keys: one on
     (record_id, operation, hour) feeding the event counts and one on
     (user_id, operation, hour) feeding the user counts.  Each micro-batch
     adds only rows never seen before, so per-batch counts simply add up.
@@ -61,9 +52,9 @@ def hourly_activity(stream: DataFrame, partials: str, checkpoint: str, delay: st
     hourly = stream.withColumn("window_start", utc_hour_start(F.col("creation_time")))
     writers = []
     for part, key in (("events", "record_id"), ("users", "user_id")):
-        firsts = deduplicated(hourly, [key, "operation", "window_start"], delay)
-        writer = firsts.writeStream.foreachBatch(partials_sink(f"{partials}/{part}", _count_per_hour))
-        writers.append((writer, f"{checkpoint}/{part}"))
+        sink = partials_sink(f"{partials}/{part}", _count_per_hour, f"{checkpoint}-seen/{part}",
+                             [key, "operation", "window_start"], utc_date(F.col("window_start")))
+        writers.append((hourly.writeStream.foreachBatch(sink), f"{checkpoint}/{part}"))
     run_all_to_end(writers)
 
 
@@ -84,16 +75,15 @@ def hourly_counts(spark: SparkSession, partials: str) -> DataFrame:
 ALERT_PARTIAL = "rule string, user_id string, window_start timestamp, window_end timestamp, value bigint"
 
 
-def alert_stream(stream: DataFrame, partials: str, checkpoint: str, delay: str = LATE_ARRIVAL) -> None:
+def alert_stream(stream: DataFrame, partials: str, checkpoint: str) -> None:
     """Stream per-batch alert window sums of events seen for the first time.
 
-    Events are de-duplicated on record_id with state bounded by the arrival
-    watermark, so an event up to ``delay`` late is still counted, once.
-    Each micro-batch writes its partial sums under its batch id.
+    Events are de-duplicated on record_id against all keys seen so far, so
+    an event is counted once however late it comes.  Each micro-batch writes
+    its partial sums under its batch id.
     """
-    firsts = deduplicated(stream, ["record_id"], delay)
-    writer = firsts.writeStream.foreachBatch(partials_sink(partials, alert_sums))
-    run_to_end(writer, checkpoint)
+    sink = partials_sink(partials, alert_sums, f"{checkpoint}-seen", ["record_id"])
+    run_to_end(stream.writeStream.foreachBatch(sink), checkpoint)
 
 
 def alerts(spark: SparkSession, partials: str) -> DataFrame:

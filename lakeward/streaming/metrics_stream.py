@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from lakeward.functions import utc_date
 from lakeward.streaming.runner import partials_sink, read_partials, run_to_end
 
-# Points arrive up to ten days late; repeated rows are caught within that.
-LATE_POINTS = "11 days"
 POINT_COLUMNS = ["account_id", "metric", "ts", "average", "maximum", "unit", "ingested_at"]
 
 ROLLUP_PARTIAL = (
@@ -26,16 +24,12 @@ def _partial(batch: DataFrame) -> DataFrame:
     )
 
 
-def daily_rollup_stream(stream: DataFrame, as_of: dt.datetime, days: int, partials: str, checkpoint: str,
-                        delay: str = LATE_POINTS) -> None:
+def daily_rollup_stream(stream: DataFrame, as_of: dt.datetime, days: int, partials: str, checkpoint: str) -> None:
     """Stream per-batch partial daily sums of the points in ``[as_of - days, as_of)``."""
     end = F.lit(as_of).cast("timestamp")
-    points = (
-        stream.filter((F.col("ts") >= end - F.expr(f"INTERVAL {int(days)} DAYS")) & (F.col("ts") < end))
-        .withWatermark("ingested_at", delay)
-        .dropDuplicatesWithinWatermark(POINT_COLUMNS)
-    )
-    run_to_end(points.writeStream.foreachBatch(partials_sink(partials, _partial)), checkpoint)
+    points = stream.filter((F.col("ts") >= end - F.expr(f"INTERVAL {int(days)} DAYS")) & (F.col("ts") < end))
+    sink = partials_sink(partials, _partial, f"{checkpoint}-seen", POINT_COLUMNS, utc_date(F.col("ts")))
+    run_to_end(points.writeStream.foreachBatch(sink), checkpoint)
 
 
 def daily_rollup(spark: SparkSession, partials: str) -> DataFrame:

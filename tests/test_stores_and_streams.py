@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from lakeward.operators import catalog, classifications, quality
 from lakeward.operators.audit import item_reach_approx
 from lakeward.sources import billing, publish
-from lakeward.streaming import audit_stream, metrics_stream
+from lakeward.streaming import audit_stream, metrics_stream, scan_stream
 from lakeward.streaming.runner import table_stream
 
 
 def _split_copy(spark, data_dir, scratch, table, n_parts):
-    """Copy a table into a folder as ``n_parts`` files in arrival order, to stream it in pieces."""
+    """Copy a table into a folder as ``n_parts`` times three files in no order of arrival, to stream it in pieces."""
     df = spark.read.parquet(str(data_dir / "odd" / f"{table}.parquet"))
-    ranked = df.withColumn("__q", F.ntile(n_parts).over(Window.orderBy("content_created_at", "record_id")))
+    ranked = df.withColumn("__q", F.ntile(n_parts).over(Window.orderBy(F.xxhash64(*df.columns))))
     parts = [ranked.filter(F.col("__q") == i + 1).drop("__q") for i in range(n_parts)]
     folder = Path(scratch) / "in"
     for i, p in enumerate(parts):
-        p.coalesce(1).write.parquet(str(folder / f"part{i}"))
+        p.repartition(3).write.parquet(str(folder / f"part{i}"))
     return df, folder
 
 
@@ -36,10 +36,10 @@ def test_audit_archive_restart_writes_nothing_twice(spark, data_dir, scratch):
     src.mkdir(parents=True)
     archive, ck = f"{scratch}/archive", f"{scratch}/ck"
     _stage(folder, src, 0)
-    audit_stream.archive_events(table_stream(spark, str(src.parent), "audit_records"), archive, ck)
-    audit_stream.archive_events(table_stream(spark, str(src.parent), "audit_records"), archive, ck)  # restart, no new data
+    audit_stream.archive_events(table_stream(spark, str(src.parent), "audit_records", max_files=1), archive, ck)
+    audit_stream.archive_events(table_stream(spark, str(src.parent), "audit_records", max_files=1), archive, ck)  # restart, no new data
     _stage(folder, src, 1)
-    audit_stream.archive_events(table_stream(spark, str(src.parent), "audit_records"), archive, ck)  # resume
+    audit_stream.archive_events(table_stream(spark, str(src.parent), "audit_records", max_files=1), archive, ck)  # resume
     archived = spark.read.json(archive)
     assert archived.count() == archived.select("record_id", "event_date").distinct().count()
     got = {(r.event_date, r.events) for r in audit_stream.archive_counts(spark, archive).collect()}
@@ -54,8 +54,8 @@ def test_hourly_stream_resumes_without_double_counting(spark, data_dir, scratch)
     parts, ck = f"{scratch}/partials", f"{scratch}/ck"
     for i in range(3):
         _stage(folder, src, i)
-        audit_stream.hourly_activity(table_stream(spark, str(src.parent), "audit_records"), parts, ck)
-    audit_stream.hourly_activity(table_stream(spark, str(src.parent), "audit_records"), parts, ck)
+        audit_stream.hourly_activity(table_stream(spark, str(src.parent), "audit_records", max_files=1), parts, ck)
+    audit_stream.hourly_activity(table_stream(spark, str(src.parent), "audit_records", max_files=1), parts, ck)
     got = {tuple(r) for r in audit_stream.hourly_counts(spark, parts).select("operation", "window_start", "events", "users").collect()}
     want = df.groupBy("operation", F.date_trunc("hour", "creation_time").alias("window_start")).agg(
         F.count_distinct("record_id"), F.count_distinct("user_id"))
@@ -66,11 +66,16 @@ def test_metric_stream_equals_batch(spark, data_dir, scratch):
     from lakeward.operators.usage import daily_metric_rollup
 
     as_of = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
-    root = str(data_dir / "odd")
-    metrics_stream.daily_rollup_stream(table_stream(spark, root, "capacity_metrics"), as_of, 30, f"{scratch}/p", f"{scratch}/ck")
+    points, folder = _split_copy(spark, data_dir, scratch, "capacity_metrics", 2)
+    src = Path(scratch) / "src" / "capacity_metrics.parquet"
+    src.mkdir(parents=True)
+    for i in range(2):
+        _stage(folder, src, i)
+        stream = table_stream(spark, str(src.parent), "capacity_metrics", max_files=1)
+        metrics_stream.daily_rollup_stream(stream, as_of, 30, f"{scratch}/p", f"{scratch}/ck")
     got = {(r.account_id, r.metric, r.day, round(r.average or 0, 6), r.maximum, r.points)
            for r in metrics_stream.daily_rollup(spark, f"{scratch}/p").collect()}
-    batch = daily_metric_rollup(spark.read.parquet(f"{root}/capacity_metrics.parquet"), as_of, 30)
+    batch = daily_metric_rollup(points, as_of, 30)
     assert got == {(r.account_id, r.metric, r.day, round(r.average or 0, 6), r.maximum, r.points) for r in batch.collect()}
 
 
@@ -148,7 +153,7 @@ def test_alert_stream_with_restart_equals_batch(spark, data_dir, scratch):
     from lakeward.operators.audit import audit_alerts
 
     df = spark.read.parquet(str(data_dir / "sf0.01" / "audit_records.parquet"))
-    ranked = df.withColumn("__q", F.ntile(2).over(Window.orderBy("content_created_at", "record_id", "content_uri")))
+    ranked = df.withColumn("__q", F.ntile(2).over(Window.orderBy(F.xxhash64("record_id", "content_uri"))))
     folder = Path(scratch) / "in"
     for i in range(2):
         ranked.filter(F.col("__q") == i + 1).drop("__q").coalesce(1).write.parquet(str(folder / f"part{i}"))
@@ -157,8 +162,21 @@ def test_alert_stream_with_restart_equals_batch(spark, data_dir, scratch):
     partials, ck = f"{scratch}/partials", f"{scratch}/ck"
     for i in range(2):
         _stage(folder, src, i)
-        audit_stream.alert_stream(table_stream(spark, str(src.parent), "audit_records"), partials, ck)
-    audit_stream.alert_stream(table_stream(spark, str(src.parent), "audit_records"), partials, ck)  # restart, no new data
+        audit_stream.alert_stream(table_stream(spark, str(src.parent), "audit_records", max_files=1), partials, ck)
+    audit_stream.alert_stream(table_stream(spark, str(src.parent), "audit_records", max_files=1), partials, ck)  # restart, no new data
     got = sorted(tuple(r) for r in audit_stream.alerts(spark, partials).collect())
     want = sorted(tuple(r) for r in audit_alerts(df).collect())
     assert got == want and len(want) > 0
+
+
+def test_scan_outcomes_do_not_depend_on_file_order(spark, data_dir, scratch):
+    messages, folder = _split_copy(spark, data_dir, scratch, "scan_messages", 2)
+    src = Path(scratch) / "src" / "scan_messages.parquet"
+    src.mkdir(parents=True)
+    for i in range(2):
+        _stage(folder, src, i)
+        stream = table_stream(spark, str(src.parent), "scan_messages", max_files=1)
+        scan_stream.hourly_outcomes(stream, f"{scratch}/p", f"{scratch}/ck")
+    got = {(r.account_id, r.window_start): r.messages for r in scan_stream.outcome_counts(spark, f"{scratch}/p").collect()}
+    want = messages.groupBy("account_id", F.date_trunc("hour", "enqueued_at").alias("w")).agg(F.count_distinct("message_id").alias("n"))
+    assert got == {(r.account_id, r.w): r.n for r in want.collect()}
