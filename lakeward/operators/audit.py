@@ -89,13 +89,27 @@ def _alert_item(rule: str, minutes: int, ts: Column, value: Column, applies: Col
     return F.when(applies, item)
 
 
+def alert_facts(events: DataFrame) -> DataFrame:
+    """``events`` with the two facts of the payload that alerts need, and without the payload.
+
+    ``exported`` is the number of exported rows (0 where it is missing or no
+    whole number), ``shared_domain`` the mail domain an item was shared with.
+    """
+    shared_with = F.get_json_object("payload", "$.SharedWith")
+    return events.withColumns({
+        "exported": F.coalesce(F.get_json_object("payload", "$.ExportedRowCount").try_cast("bigint"), F.lit(0)),
+        "shared_domain": F.when(shared_with.contains("@"), F.lower(F.substring_index(shared_with, "@", -1))),
+    }).drop("payload")
+
+
 def alert_contributions(events: DataFrame) -> DataFrame:
-    """Per event, its contribution to each alert rule's window (one row per rule)."""
+    """Per event, its contribution to each alert rule's window (one row per rule).
+
+    ``events`` has the columns of :func:`alert_facts`.
+    """
     ts = F.col("creation_time")
     op = F.col("operation")
-    exported = F.coalesce(F.get_json_object("payload", "$.ExportedRowCount").cast("bigint"), F.lit(0))
-    shared_with = F.get_json_object("payload", "$.SharedWith")
-    domain = F.when(shared_with.contains("@"), F.lower(F.substring_index(shared_with, "@", -1)))
+    exported, domain = F.col("exported"), F.col("shared_domain")
     off_hours = utc_hour_of_day(ts).isin(OFF_HOURS) | F.dayofweek(utc_date(ts)).isin(1, 7)
     items = F.array_compact(F.array(
         _alert_item("mass_export", 60, ts, exported, op.isin(EXPORT_OPERATIONS)),
@@ -133,7 +147,9 @@ def audit_alerts(audit: DataFrame) -> DataFrame:
     Every rule's windows come out of one aggregation with map-side partial
     sums, so a very active account does not concentrate in one task.
     """
-    return firing(alert_sums(distinct_events(audit, ["user_id", "creation_time", "operation", "payload"])))
+    return firing(alert_sums(distinct_events(
+        alert_facts(audit), ["user_id", "creation_time", "operation", "exported", "shared_domain"]
+    )))
 
 
 SESSION_GAP = "30 minutes"
@@ -174,8 +190,8 @@ def user_sessions(audit: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ).drop("session")
 
 
-# log2 of the sketch size: 4096 buckets, about 1.6% relative standard error.
-REACH_SKETCH_LG_K = 12
+# log2 of the sketch size: 16384 buckets, about 0.8% relative standard error.
+REACH_SKETCH_LG_K = 14
 
 
 def item_reach_sketches(audit: DataFrame, lg_k: int = REACH_SKETCH_LG_K) -> DataFrame:

@@ -66,12 +66,14 @@ def reachable(seeds: DataFrame, edges: DataFrame, max_depth: int | None = None,
 
 def lineage_impact(edges: DataFrame, seeds: DataFrame, max_depth: int = 10) -> DataFrame:
     """Downstream assets of each seed within ``max_depth`` hops, shortest depth."""
-    return reachable(seeds, clean_edges(edges), max_depth)
+    checkpoint_root(_spark(seeds))
+    return reachable(seeds, clean_edges(edges).checkpoint(), max_depth)
 
 
 def lineage_origins(edges: DataFrame, seeds: DataFrame, max_depth: int = 10) -> DataFrame:
     """Upstream assets of each seed within ``max_depth`` hops; roots have no upstream."""
-    e = clean_edges(edges)
+    checkpoint_root(_spark(seeds))
+    e = clean_edges(edges).checkpoint()
     up = reachable(seeds, e, max_depth, backward=True)
     fed = e.select(F.col("dst").alias("asset_id")).distinct().withColumn("fed", F.lit(True))
     return up.join(fed, "asset_id", "left").select("seed", "asset_id", "depth", F.col("fed").isNull().alias("is_root"))
@@ -88,7 +90,7 @@ def propagate_labels(classifications: DataFrame, edges: DataFrame, prefix: str =
     """
     spark = classifications.sparkSession
     checkpoint_root(spark)
-    e = clean_edges(edges)
+    e = clean_edges(edges).checkpoint()
     origins = (
         classifications.filter(F.col("propagate") & F.col("classification").startswith(prefix))
         .select(F.col("classification").alias("label"), "asset_id").distinct()

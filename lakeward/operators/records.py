@@ -63,9 +63,12 @@ def match_merge(master: DataFrame, changes: DataFrame) -> DataFrame:
     once in the master keeps its latest version.  A change joins the master
     party it names by ``party_id``; otherwise the master party with the same
     match key (:func:`party_match_key`, lowest id when the master repeats a
-    key); otherwise changes sharing a key form one new party, and a change
-    with neither id nor key becomes a party of its own.  New ids come from
-    the key or the record, so a rerun gives the same ids.
+    key).  All changes under an id the master lacks go together: the key that
+    any of them has decides for all, and if no master party has it, they form
+    a new party under the id supplied.  Changes without an id that share a
+    key join the new party with that key or form one, and a change with
+    neither becomes a party of its own.  Ids made up here come from the key
+    or the record, so a rerun gives the same ids.
 
     Per party and field the value with the latest ``modified_ts`` among the
     master row and its changes is kept, ignoring nulls (ties go to the
@@ -84,15 +87,26 @@ def match_merge(master: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("__key").agg(F.min("party_id").alias("__key_owner"))
     )
     ch = changes.select(*PARTY_COLUMNS).withColumn("__key", party_match_key(F.col("legal_name"), F.col("birth_date")))
+    unknown = (
+        ch.join(known_ids, ch["party_id"] == known_ids["__known_id"], "left_anti").filter("party_id IS NOT NULL")
+        .groupBy(F.col("party_id").alias("__new_id")).agg(F.min("__key").alias("__key"))
+    )
+    key_first = unknown.filter("__key IS NOT NULL").groupBy("__key").agg(F.min("__new_id").alias("__key_first"))
+    moved = unknown.join(key_owner, "__key", "left").join(key_first, "__key", "left").select(
+        "__new_id", F.coalesce("__key_owner", "__key_first", "__new_id").alias("__new_party")
+    )
     resolved = (
         ch.join(known_ids, ch["party_id"] == known_ids["__known_id"], "left")
+        .join(moved, ch["party_id"] == moved["__new_id"], "left")
         .join(key_owner, "__key", "left")
+        .join(key_first, "__key", "left")
         .select(
             F.coalesce(
                 F.when(F.col("__known"), F.col("party_id")),
+                F.col("__new_party"),
                 F.col("__key_owner"),
+                F.col("__key_first"),
                 new_party_id(F.col("__key")),
-                F.col("party_id"),
                 new_party_id(F.to_json(F.struct(*[F.col(c) for c in PARTY_COLUMNS[1:]]))),
             ).alias("party_id"),
             *PARTY_FIELDS, "modified_ts", "source", F.lit(False).alias("__is_master"),

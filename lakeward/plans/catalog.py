@@ -7,21 +7,33 @@ from pyspark.sql import functions as F
 
 from lakeward.operators import catalog, classifications
 from lakeward.session import job_folder, read_table
-from lakeward.sources import exports, publish
+from lakeward.sources import exports, publish, snapshots
 
 
 def _ex(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "api_exports")
 
 
-def export_items(spark: SparkSession, root: str) -> DataFrame:
-    """Every item of every distinct readable exported page, as JSON text."""
+def export_items(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Every item of every distinct readable exported page, as JSON text.
+
+    Pages that are not one JSON document are appended to the Parquet table at
+    ``quarantine`` (a new folder of this run without it).
+    """
+    unreadable = exports.unreadable_pages(_ex(spark, root))
+    unreadable.write.mode("append").parquet(quarantine or job_folder(spark, "unreadable_pages"))
     return exports.export_items_text(_ex(spark, root))
 
 
-def asset_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Current asset table upserted from the catalog export, one row per guid."""
-    return catalog.asset_snapshot(read_table(spark, root, "catalog_assets"))
+def asset_snapshot_merge(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Upsert the catalog export by guid into the asset table at ``store`` and return it.
+
+    Each run writes the table's next snapshot.  Without ``store`` the table
+    is a new folder of this run.
+    """
+    store = store or job_folder(spark, "assets")
+    number, current = snapshots.latest(spark, store)
+    return snapshots.write_next(catalog.asset_snapshot(read_table(spark, root, "catalog_assets"), current), store, number)
 
 
 def asset_facets(spark: SparkSession, root: str) -> DataFrame:
@@ -106,10 +118,16 @@ def orphan_classifications(spark: SparkSession, root: str) -> DataFrame:
     return quarantined.groupBy("asset_id", "classification").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def classification_store_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The classification store after folding in the whole feed."""
-    store_rows = classifications.merge_feed_rows(None, read_table(spark, root, "asset_classifications"))
-    return classifications.classification_store(store_rows)
+def classification_store_merge(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Fold the feed into the classification table at ``store`` and return one row per asset and classification.
+
+    Each run writes the table's next snapshot.  Without ``store`` the table
+    is a new folder of this run.
+    """
+    store = store or job_folder(spark, "classifications")
+    number, current = snapshots.latest(spark, store)
+    merged = classifications.merge_feed_rows(current, read_table(spark, root, "asset_classifications"))
+    return classifications.classification_store(snapshots.write_next(merged, store, number))
 
 
 def publish_sensitivity_tag(spark: SparkSession, root: str) -> DataFrame:

@@ -19,9 +19,13 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return costs.catalog_lines(read_table(spark, root, "billing_rows"), REFERENCE_DATE, PERIOD_DAYS)
 
 
-def billing_load(spark: SparkSession, root: str) -> DataFrame:
-    """Load the cost export into a date-partitioned fact table and return its rows."""
-    return billing.load_billing(spark, read_table(spark, root, "billing_rows"), job_folder(spark, "billing"))
+def billing_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load the cost export into the date-partitioned fact table at ``store`` and return its rows.
+
+    Lines that the table has are not added again.  Without ``store`` the
+    table is a new folder of this run.
+    """
+    return billing.load_billing(spark, read_table(spark, root, "billing_rows"), store or job_folder(spark, "billing"))
 
 
 def cost_by_meter(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Data-estate health jobs: pillar ratings per domain, the quality report, synthetic health tables."""
+"""Data-estate health jobs: pillar ratings per domain, the quality report."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeward.functions import utc_date
 from lakeward.operators import health, quality, scans
 from lakeward.session import read_table
-from lakeward.sources import exports, synthetic
+from lakeward.sources import exports
 
 REFERENCE_TIME = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 PERIOD_DAYS = 30
@@ -58,15 +58,3 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Coverage, pass rates, score bands, top failing rules and score trend over daily runs."""
     datasets = spark.createDataFrame([(d,) for d in QUALITY_DATASETS], "dataset string")
     return quality.quality_report(quality_rule_results(spark, root), datasets)
-
-
-# Patients generated per catalog asset row, so the generated estate grows
-# with the catalog it accompanies.
-PATIENTS_PER_ASSET = 1.0
-
-
-def synthetic_health_tables(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Generate the four health tables sized from the catalog export and check rows, keys and references."""
-    rows = read_table(spark, root, "catalog_assets").count()
-    tables = synthetic.health_tables(spark, int(rows * PATIENTS_PER_ASSET), seed)
-    return synthetic.table_checks(tables)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.operators import events, labels
-from lakeward.session import read_table
+from lakeward.session import checkpoint_root, is_directory, job_folder, read_table
 from lakeward.sources import lake, messages
 
 
@@ -17,6 +17,7 @@ def _entries(spark: SparkSession, root: str) -> DataFrame:
     Every later branch (table list, lakehouse list, entity matching) reads
     this small result instead of scanning the listing again.
     """
+    checkpoint_root(spark)
     return lake.lakehouse_entries(read_table(spark, root, "lake_files")).checkpoint()
 
 
@@ -100,7 +101,18 @@ def classification_summary(spark: SparkSession, root: str) -> DataFrame:
     return labels.classification_summary(out, lake.lakehouses_of(entries))
 
 
-def label_attach(spark: SparkSession, root: str) -> DataFrame:
-    """(entity, label) pairs to attach, flagged new unless already stored."""
-    out = labels.classification_outcomes(_labelled(spark, root))
-    return labels.attach_labels(out, read_table(spark, root, "asset_classifications"))
+def label_attach(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """(entity, label) pairs to attach, flagged new unless already stored.
+
+    New pairs are appended to the Parquet table at ``store`` (a new folder
+    of this run without it), which later runs compare with as well, so a
+    second run adds nothing.
+    """
+    store = store or job_folder(spark, "labels_attached")
+    stored = read_table(spark, root, "asset_classifications").select("asset_id", "classification", "propagate")
+    if is_directory(spark, store):
+        stored = stored.unionByName(spark.read.parquet(store))
+    pairs = labels.attach_labels(labels.classification_outcomes(_labelled(spark, root)), stored).checkpoint()
+    new = pairs.filter("is_new").select("asset_id", F.col("label").alias("classification"), "propagate")
+    new.write.mode("append").parquet(store)
+    return pairs

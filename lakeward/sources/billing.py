@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.operators.costs import BILLING_COLUMNS, billing_lines
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+from lakeward.session import is_directory
 
 
 def touched_days(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
@@ -39,7 +32,7 @@ def load_billing(spark: SparkSession, export: DataFrame, path: str) -> DataFrame
     table as read back.
     """
     lines = billing_lines(export)
-    if _table_exists(spark, path):
+    if is_directory(spark, path):
         current = touched_days(spark, path, lines)
         cond = [lines[c].eqNullSafe(current[c]) for c in BILLING_COLUMNS]
         lines = lines.join(current, cond, "left_anti")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions import utc_date, utc_hour_start
-from lakeward.operators.audit import alert_sums, firing
+from lakeward.operators.audit import alert_facts, alert_sums, firing
 from lakeward.streaming.runner import first_seen, partials_sink, read_partials, run_all_to_end, run_to_end
 
 def archive_events(stream: DataFrame, archive: str, checkpoint: str) -> None:
@@ -83,7 +83,7 @@ def alert_stream(stream: DataFrame, partials: str, checkpoint: str) -> None:
     its partial sums under its batch id.
     """
     sink = partials_sink(partials, alert_sums, f"{checkpoint}-seen", ["record_id"])
-    run_to_end(stream.writeStream.foreachBatch(sink), checkpoint)
+    run_to_end(alert_facts(stream).writeStream.foreachBatch(sink), checkpoint)
 
 
 def alerts(spark: SparkSession, partials: str) -> DataFrame:

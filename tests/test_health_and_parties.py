@@ -1,48 +1,20 @@
-"""Health pillars, health actions, the quality report, synthetic health tables and party merging.
+"""Health pillars, health actions, the quality report and party merging.
 
 Each job is run on small hand-made frames (with nulls, copies and ties) and
 compared with a plain-Python computation of the same rule.
 """
 
 import datetime as dt
-import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeward.operators import health, quality, records
-from lakeward.sources import synthetic
 
 AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 T = dt.datetime
 
 
-# --- synthetic health tables -------------------------------------------------------------------------------
-
-
-def test_synthetic_tables_have_valid_keys_and_formats(spark):
-    tables = synthetic.health_tables(spark, 300, seed=7, providers_per_patient=0.1, claims_per_patient=3.0)
-    checks = {r.table_name: r for r in synthetic.table_checks(tables).collect()}
-    assert {n: (r.rows, r.distinct_keys, r.dangling_references) for n, r in checks.items()} == {
-        "patients": (300, 300, 0), "providers": (30, 30, 0), "claims": (900, 900, 0), "appointments": (300, 300, 0),
-    }
-    assert checks["patients"].sensitivity == "Highly Confidential"
-    pats = tables["patients"].collect()
-    assert all(re.fullmatch(r"\d{3}-\d{2}-\d{4}", p.ssn) and re.fullmatch(r"MRN\d{7}", p.mrn) for p in pats)
-    assert all(dt.date(1950, 1, 1) <= p.dob <= dt.date(2019, 12, 31) for p in pats)
-    claims = tables["claims"].collect()
-    assert all(50.0 <= c.amount_usd <= 5000.0 for c in claims)
-    assert all(re.fullmatch(r"\(\d{3}\) \d{3}-\d{4}", p.office_phone) for p in tables["providers"].collect())
-
-
-def test_synthetic_tables_repeat_exactly_and_vary_with_seed(spark):
-    a = synthetic.health_tables(spark, 50, seed=1)["appointments"].collect()
-    b = synthetic.health_tables(spark, 50, seed=1)["appointments"].collect()
-    c = synthetic.health_tables(spark, 50, seed=2)["appointments"].collect()
-    assert a == b
-    assert a != c
-
-
 # --- health controls ---------------------------------------------------------------------------------------
 
 ASSET_SCHEMA = ("guid string, id string, account_id string, name string, qualified_name string, object_type string, "
@@ -264,3 +236,13 @@ def test_match_merge_matches_brute_force(spark):
     assert len(new_ids) == len(set(new_ids)) == 2
     again = {r.party_id for r in records.match_merge(mdf, cdf).collect()}
     assert again == {r.party_id for r in got_rows}
+
+
+def test_changes_under_a_new_id_form_one_party(spark):
+    changes = [
+        ("X9", "Nova Ltd", None, D(2001, 1, 1), None, None, T(2024, 1, 1), "crm"),
+        ("X9", None, "Nova", None, None, None, T(2024, 2, 1), "app"),
+        (None, "nova ltd", None, D(2001, 1, 1), None, 0.5, T(2024, 3, 1), "web"),
+    ]
+    merged = records.match_merge(spark.createDataFrame([], PARTY), spark.createDataFrame(changes, PARTY)).collect()
+    assert [(r.party_id, r.display_name, r.dq_score, r.changes) for r in merged] == [("X9", "Nova", 0.5, 3)]
