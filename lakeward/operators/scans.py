@@ -178,22 +178,40 @@ def coverage_gaps(sources: DataFrame, runs: DataFrame, assets: DataFrame) -> Dat
 SCANNED_EXTENSIONS = ["parquet", "json", "csv"]
 
 
+def _data_files(listing: DataFrame, extensions: list[str] | None) -> DataFrame:
+    """Files of the scanned types outside log folders."""
+    exts = "|".join(extensions or SCANNED_EXTENSIONS)
+    is_file = F.coalesce(F.lower("is_directory") != "true", F.lit(True))
+    return listing.filter(is_file & F.lower("path").rlike(rf"\.({exts})$") & ~F.col("path").rlike(r"(^|/)_delta_log/"))
+
+
 def incremental_scan_scope(listing: DataFrame, since: dt.datetime,
                            extensions: list[str] | None = None) -> DataFrame:
     """Data files of the scanned types changed at or after ``since``, outside log folders.
 
-    One listing shows no deletions, so every file in scope is ``modified``.
+    One listing shows no deletions, so every file in scope is ``modified``;
+    :func:`listing_changes` compares two.
     """
-    exts = "|".join(extensions or SCANNED_EXTENSIONS)
-    is_file = F.coalesce(F.lower("is_directory") != "true", F.lit(True))
-    in_scope = (
-        is_file
-        & F.lower("path").rlike(rf"\.({exts})$")
-        & ~F.col("path").rlike(r"(^|/)_delta_log/")
-        & (F.col("last_modified") >= F.lit(since).cast("timestamp"))
-    )
     return (
-        listing.filter(in_scope)
+        _data_files(listing, extensions).filter(F.col("last_modified") >= F.lit(since).cast("timestamp"))
         .select("lakehouse_id", "path", "content_length", "last_modified", F.lit("modified").alias("change"))
         .dropDuplicates(["lakehouse_id", "path"])
     )
+
+
+def listing_changes(earlier: DataFrame, current: DataFrame, extensions: list[str] | None = None) -> DataFrame:
+    """Data files that were ``added``, ``modified`` or ``deleted`` between two listings.
+
+    A file is modified when its size or time differs.  Of repeated lines the
+    latest counts; a deleted file keeps its earlier size and time.
+    """
+    def files(listing: DataFrame, name: str) -> DataFrame:
+        latest = F.max(F.struct("last_modified", "content_length")).alias(name)
+        return _data_files(listing, extensions).groupBy("lakehouse_id", "path").agg(latest)
+
+    both = files(earlier, "old").join(files(current, "new"), ["lakehouse_id", "path"], "full_outer")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "deleted").otherwise("modified")
+    return both.filter(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "lakehouse_id", "path", F.coalesce("new", "old")["content_length"].alias("content_length"),
+        F.coalesce("new", "old")["last_modified"].alias("last_modified"), change.alias("change"),
+    )

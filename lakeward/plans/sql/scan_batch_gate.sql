@@ -1,7 +1,7 @@
 -- Per delivery batch: distinct messages, parsed records, successful ones, and whether labelling must run.
 WITH m AS (
   SELECT * FROM scan_messages
-  QUALIFY row_number() OVER (PARTITION BY message_id
+  QUALIFY row_number() OVER (PARTITION BY batch_id, message_id
                              ORDER BY received_at, batch_id, broker_partition, enqueued_at, account_id, body) = 1
 ),
 t AS (SELECT batch_id, message_id, TRY(decode(body)) AS text FROM m),
@@ -32,7 +32,7 @@ from_lines AS (
   SELECT batch_id, message_id, ord, CAST(line AS JSON) AS record FROM line_rows WHERE json_valid(line)
 ),
 recs AS (
-  SELECT batch_id, message_id, CAST(row_number() OVER (PARTITION BY message_id ORDER BY ord) - 1 AS INT) AS pos, record
+  SELECT batch_id, message_id, CAST(row_number() OVER (PARTITION BY batch_id, message_id ORDER BY ord) - 1 AS INT) AS pos, record
   FROM (SELECT * FROM from_lists WHERE json_type(record) = 'OBJECT' UNION ALL SELECT * FROM singles UNION ALL SELECT * FROM from_lines)
 ),
 s AS (SELECT batch_id, (CASE WHEN json_type(record) <> 'OBJECT' THEN NULL WHEN (json_type(record, '$.properties.resultType') = 'VARCHAR' AND lower(regexp_replace(json_extract_string(record, '$.properties.resultType'), '^\s+|\s+$', '', 'g')) IN ('succeeded', 'completed', 'partiallysucceeded')) THEN 'properties.resultType' WHEN (json_type(record, '$.properties.status') = 'VARCHAR' AND lower(regexp_replace(json_extract_string(record, '$.properties.status'), '^\s+|\s+$', '', 'g')) IN ('succeeded', 'completed', 'partiallysucceeded')) THEN 'properties.status' WHEN (json_type(record, '$.data.status') = 'VARCHAR' AND lower(regexp_replace(json_extract_string(record, '$.data.status'), '^\s+|\s+$', '', 'g')) IN ('succeeded', 'completed', 'partiallysucceeded')) THEN 'data.status' WHEN (json_type(record, '$.data.resultType') = 'VARCHAR' AND lower(regexp_replace(json_extract_string(record, '$.data.resultType'), '^\s+|\s+$', '', 'g')) IN ('succeeded', 'completed', 'partiallysucceeded')) THEN 'data.resultType' WHEN (json_type(record, '$.status') = 'VARCHAR' AND lower(regexp_replace(json_extract_string(record, '$.status'), '^\s+|\s+$', '', 'g')) IN ('succeeded', 'completed', 'partiallysucceeded')) THEN 'status' WHEN (json_type(record, '$.resultType') = 'VARCHAR' AND lower(regexp_replace(json_extract_string(record, '$.resultType'), '^\s+|\s+$', '', 'g')) IN ('succeeded', 'completed', 'partiallysucceeded')) THEN 'resultType' END) IS NOT NULL AS ok FROM recs),
