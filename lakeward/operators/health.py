@@ -136,6 +136,12 @@ def distinct_actions(actions: DataFrame) -> DataFrame:
     return actions.groupBy("action_id").agg(latest.alias("a")).select("action_id", "a.*")
 
 
+def _shown(name: str) -> Column:
+    """A word or phrase in one spelling, whatever its case and padding."""
+    plain = F.lower(F.trim(name))
+    return F.coalesce(F.concat(F.upper(F.substring(plain, 1, 1)), F.substring(plain, 2, 2**31 - 1)), F.lit("Unknown"))
+
+
 def health_action_summary(actions: DataFrame, controls: DataFrame, as_of: dt.date) -> DataFrame:
     """Action counts by status, severity and domain, and failing controls without an open action.
 
@@ -144,15 +150,15 @@ def health_action_summary(actions: DataFrame, controls: DataFrame, as_of: dt.dat
     ``overdue`` counts those past their due date and not completed.  Facet
     ``unactioned_control`` lists each control rated Warning or Poor that has
     no open action, as ``<domain>/<pillar>`` with zero counts.  Status and
-    severity are compared trimmed and case-blind, and shown as given in
-    the latest version of the action.
+    severity are counted trimmed and case-blind, and shown with one capital
+    at the start.
     """
     acts = distinct_actions(actions)
     is_open = F.coalesce(F.lower(F.trim("status")) != DONE_STATUS, F.lit(True))
     overdue = is_open & (F.col("due_date") < F.lit(as_of))
     facets = F.array(
-        F.struct(F.lit("status").alias("facet"), F.coalesce(F.trim("status"), F.lit("Unknown")).alias("value")),
-        F.struct(F.lit("severity").alias("facet"), F.coalesce(F.trim("severity"), F.lit("Unknown")).alias("value")),
+        F.struct(F.lit("status").alias("facet"), _shown("status").alias("value")),
+        F.struct(F.lit("severity").alias("facet"), _shown("severity").alias("value")),
         F.struct(F.lit("domain").alias("facet"), F.coalesce("domain", F.lit(UNASSIGNED_DOMAIN)).alias("value")),
         F.struct(F.lit("all").alias("facet"), F.lit("all").alias("value")),
     )
