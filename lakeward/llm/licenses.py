@@ -1,9 +1,11 @@
-"""License notices in a corpus: exact phrases, and blocks that contain most words of a notice's template."""
+"""License notices in a corpus: exact phrases, and passages that contain most words of a notice's template."""
 
 from __future__ import annotations
 
 import math
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,12 +53,21 @@ def template_index(docs: DataFrame, templates: list[tuple[str, str]], threshold:
     used = docs.select(F.explode(F.array_intersect(words(F.col("text")), vocabulary)).alias("word"))
     counts = {r.word: r["count"] for r in used.groupBy("word").count().collect()}
     return [
-        {"label": label, "words": sorted(s, key=lambda w: (counts.get(w, 0), w)), "need": math.ceil(threshold * len(s) - 1e-9)}
-        for label, s in sets
+        {"label": label, "words": sorted(s, key=lambda w: (counts.get(w, 0), w)), "need": math.ceil(threshold * len(s) - 1e-9),
+         "span": window_words(text)}
+        for (label, s), (_, text) in zip(sets, templates)
     ]
 
 
-def template_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
+def window_words(template: str) -> int:
+    """Words of the passage that a wrapped notice may take: a quarter more than its template has, and one."""
+    size = len(re.findall("[0-9a-z]+", template.lower()))
+    return size + size // 4 + 1
+
+
+def template_matches(
+    docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = 0.8, index: list[dict] | None = None
+) -> DataFrame:
     """Every text block that has at least ``threshold`` of a template's distinct words.
 
     An exact set-similarity join.  With words ordered by their frequency in
@@ -66,9 +77,10 @@ def template_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
     of them are left from the shared one on.
 
     ``docs`` needs ``doc_id`` and ``text``.  Returns ``doc_id, block`` (its
-    number in the text, from 0), ``text, label, containment``.
+    number in the text, from 0), ``text, label, containment``.  ``index`` may
+    hold the templates' index, if it is known.
     """
-    index = template_index(docs, templates, threshold)
+    index = index or template_index(docs, templates, threshold)
     prefixes = [t["words"][: len(t["words"]) - t["need"] + 1] for t in index]
     first = F.array(*map(F.lit, sorted(set().union(*prefixes))))
     rows = [(w, at, i, t["label"], t["words"], t["need"]) for i, t in enumerate(index) for at, w in enumerate(prefixes[i])]
@@ -91,6 +103,42 @@ def template_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
     )
 
 
+def wrapped_matches(
+    docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = 0.8, index: list[dict] | None = None
+) -> DataFrame:
+    """Every template of which a window of words has at least ``threshold`` of the distinct words.
+
+    Windows (of ``window_words``) start at each word and run on over line and
+    sentence ends, so notices that are wrapped at any width are found.  Such
+    a window has one of the template's ``size - need + 1`` rarest words: only
+    the surroundings of those are compared.
+
+    ``docs`` needs ``doc_id`` and ``text``.  Returns ``doc_id, label, containment``.
+    """
+    index = index or template_index(docs, templates, threshold)
+    array = lambda values: F.array(*map(F.lit, sorted(values)))
+    enough = lambda have: reduce(or_, [F.size(F.array_intersect(have, array(t["words"]))) >= t["need"] for t in index])
+    vocabulary = array({w for t in index for w in t["words"]})
+    # The array of one element has the words of a text looked up once for all templates.
+    near = docs.filter(F.exists(F.array(F.array_intersect(words(F.col("text")), vocabulary)), enough))
+    rows = [(w, i, t["label"], t["words"], t["need"], t["span"]) for i, t in enumerate(index) for w in t["words"][: len(t["words"]) - t["need"] + 1]]
+    table = docs.sparkSession.createDataFrame(
+        rows, "word string, template int, label string, template_words array<string>, need int, span int"
+    )
+    first, reach = array({r[0] for r in rows}), max(t["span"] for t in index) - 1
+    near = near.select("doc_id", words(F.col("text")).alias("words"))
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.array_contains(first, F.get("words", i)))
+    start = F.greatest(F.col("at") - reach, F.lit(0))
+    around = near.select("doc_id", "words", F.explode(places).alias("at")).select(
+        "doc_id", F.get("words", "at").alias("word"), F.slice("words", start + 1, F.col("at") - start + reach + 1).alias("around")
+    )
+    common = lambda part: F.size(F.array_intersect(part, "template_words"))
+    pairs = around.join(F.broadcast(table), "word").filter(common(F.col("around")) >= F.col("need"))
+    windows = F.transform(F.sequence(F.lit(1), F.size("around")), lambda i: common(F.slice("around", i, F.col("span"))))
+    found = pairs.withColumn("common", F.array_max(windows)).filter("common >= need")
+    return found.groupBy("doc_id", "label").agg(F.max(F.col("common") / F.size("template_words")).alias("containment"))
+
+
 def _places(phrase: str) -> Column:
     """Word positions where the phrase starts."""
     parts = phrase.split(" ")
@@ -108,12 +156,14 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     positions, from 0, where a phrase of ``PHRASES`` starts),
     ``base_labels`` (the phrases' labels), ``labels`` (those and the labels
     of matching templates) and ``score`` (1 with a phrase, else the largest
-    share of a template's words in one block, or 0).  A null text has no
+    share of a template's words in one block or window, or 0).  A null text has no
     words.  Rows that repeat a ``doc_id`` share the labels of their
     templates.  An empty table gives no rows.
     """
     plain = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    matches = template_matches(plain, templates, threshold).groupBy(F.col("doc_id").alias("of")).agg(
+    index, columns = template_index(plain, templates, threshold), ["doc_id", "label", "containment"]
+    matches = template_matches(plain, templates, threshold, index).select(columns)
+    matches = matches.union(wrapped_matches(plain, templates, threshold, index).select(columns)).groupBy(F.col("doc_id").alias("of")).agg(
         F.collect_set("label").alias("more"), F.max("containment").alias("containment")
     )
     found = plain.withColumn("words", words(F.col("text")))
