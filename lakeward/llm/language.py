@@ -20,20 +20,35 @@ SAMPLE_DOCS, CHAIN_WORDS, CHAINS = 2_000, 32, 6_000
 #: Words of one language in a row in a training chain, at most.
 RUN_WORDS = 16
 FEATURE_BITS = 18
+#: Bytes of a word that are one place in a chain; longer words and unspaced text take several.
+PLACE_BYTES, SHARED_BYTES = 30, 3
 UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def chain_places(words: list[bytes]) -> list[bytes]:
+    """The words with long ones in parts, each of which shares three bytes with the next, so no n-gram is lost.
+
+    Where a script has no spaces, a whole line is one word.
+    """
+    step = PLACE_BYTES - SHARED_BYTES
+    return [
+        part for w in words
+        for part in ([w] if len(w) <= PLACE_BYTES else [w[at : at + PLACE_BYTES] for at in range(0, len(w) - SHARED_BYTES, step)])
+    ]
+
+
 def features(words: list[bytes]) -> np.ndarray:
     """Hashed features of each word: the word itself and its n-grams of 2 to 4 bytes.
 
     A word is taken with a mark at either end, so the outer n-grams are its
-    affixes.  Of long words the first and last eight bytes count.
+    affixes.  There are as many columns as the longest word needs.
     """
     marked = [b"^" + w + b"$" for w in words]
-    packed = b"".join([(m if len(m) <= 16 else m[:8] + m[-8:]).ljust(16, b"\0") for m in marked])
-    chars = np.frombuffer(packed, np.uint8).reshape(-1, 16).astype(np.uint32)
+    width = max(16, *map(len, marked)) if marked else 16
+    packed = b"".join([m.ljust(width, b"\0") for m in marked])
+    chars = np.frombuffer(packed, np.uint8).reshape(-1, width).astype(np.uint32)
     found = [np.array([crc32(w) for w in words], np.uint32)[:, None]]
     gram = chars
     for size in (2, 3, 4):
@@ -57,7 +72,11 @@ class LanguageField:
         if not index:
             yield from (np.zeros((0, len(self.languages))) for _ in words)
             return
-        own = self.weights[features(list(index))].sum(axis=1)
+        own = np.empty((len(index), len(self.languages)))
+        short = np.fromiter((len(w) <= 14 for w in index), bool, len(index))
+        for some in (short, ~short):  # apart, as one long word makes the features of all wider
+            if some.any():
+                own[some] = self.weights[features([w for w, here in zip(index, some) if here])].sum(axis=1)
         lengths = np.array([len(text) for text in words])
         codes = np.fromiter((index[w] for text in words for w in text), np.int64, lengths.sum())
         found, ends = self.chains(own[codes], lengths), np.cumsum(lengths)
@@ -144,7 +163,7 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE_DOCS) -> LanguageField |
     rows = rows.select("lang", words.alias("words")).select(
         "lang", F.filter("words", lambda w, i: F.pmod(F.floor(i / RUN_WORDS), apart) == 0).alias("words")
     )
-    texts = [(r.lang, words_of(" ".join(r.words).encode())) for r in rows.collect()]
+    texts = [(r.lang, chain_places(words_of(" ".join(r.words).encode()))) for r in rows.collect()]
     texts = [(lang, words) for lang, words in texts if words]
     return train(texts) if texts else None
 
@@ -165,7 +184,7 @@ def identify_languages(docs: DataFrame, field: LanguageField | None) -> DataFram
         for batch in text_blocks(batches, "text"):
             texts = [t if model and t and _LETTER.search(t) else "" for t in batch.column("text").to_pylist()]
             rows = []
-            for found in model.posteriors([words_of(t.lower().encode()) for t in texts]) if model else ([] for _ in texts):
+            for found in model.posteriors([chain_places(words_of(t.lower().encode())) for t in texts]) if model else ([] for _ in texts):
                 if len(found):
                     share, best = found.mean(axis=0), found.argmax(axis=1)
                     rows.append((model.languages[share.argmax()], min(float(share.max()), 1.0), int((best[1:] != best[:-1]).sum())))

@@ -37,6 +37,16 @@ def test_words_of_code_switched_text():
     assert (np.diag(field.steps) > field.steps.mean()).all()
 
 
+def test_text_without_spaces_is_judged_by_all_of_it(spark):
+    rng = random.Random(5)
+    letters = {"aa": "的一是不了人我在", "bb": "のにはをたがでと"}
+    # Made-up lines that begin and end alike in both languages.
+    docs = [(i, "。，、" + "".join(rng.choices(letters[lang], k=60)) + "。，、", lang) for i in range(120) for lang in [rng.choice(list(letters))]]
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in identify_languages(table, fit_languages(table.filter("doc_id >= 60"))).collect()}
+    assert np.mean([got[i] == lang for i, _, lang in docs if i < 60]) > 0.95
+
+
 def test_held_out_documents_and_odd_rows(spark):
     rng = random.Random(4)
     schema = "doc_id long, text string, lang string, score double"
