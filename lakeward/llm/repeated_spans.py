@@ -39,11 +39,23 @@ class RollingHash:
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of ``_piece_runs`` in data of any size, taken in pieces that overlap by one byte less than a string."""
+    size = int(_PLACE) - length + 2
+    parts = []
+    for at in range(0, max(len(data) - length + 1, 1), size):
+        end = min(at + size + length - 1, len(data))
+        text, start, n, anchor = _piece_runs(data[at:end], np.clip(offsets - at, 0, end - at), length)
+        parts.append((text, start + at, n, anchor))
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
+def _piece_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring strings of ``length`` bytes with a common anchor.
 
     A string's anchor is the part of 24 bytes with the smallest hash, so
     equal strings have it at the same place in them, wherever they stand.
     Returns each run's text number, first start, number of strings and anchor hash.
+    Places take 24 bits, so ``data`` may have at most 16 MiB.
     """
     grams = RollingHash(data, 0).of(np.arange(len(data) - ANCHOR + 1), np.arange(ANCHOR, len(data) + 1))
     least = grams & ~_PLACE | np.arange(len(grams), dtype=np.uint64)

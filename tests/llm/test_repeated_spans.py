@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
-from lakeward.llm.repeated_spans import remove_repeats
+from lakeward.llm.repeated_spans import anchored_runs, remove_repeats
 
 
 def brute(docs, length):
@@ -36,6 +37,17 @@ def test_removal_matches_brute_force(spark, length):
     assert got == brute(data, length)
 
 
+def test_equal_strings_have_equal_anchors_beyond_16_mib():
+    data = np.random.default_rng(2).integers(97, 123, (1 << 24) + 5000, dtype=np.uint8)
+    for at in ((1 << 24) - 300, (1 << 24) + 2000):
+        part = data[at : at + 600]
+        _, start, n, anchor = anchored_runs(data, np.array([0, len(data)]), 100)
+        _, own_start, own_n, own_anchor = anchored_runs(part, np.array([0, len(part)]), 100)
+        assert n.sum() == len(data) - 99 and (start[1:] == start[:-1] + n[:-1]).all()
+        whole = anchor[np.searchsorted(start, np.arange(at, at + 501), side="right") - 1]
+        assert (whole == np.repeat(own_anchor, own_n)).all()
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string"
     text = "".join(chr(97 + i * i % 23) + str(i) for i in range(80))
