@@ -15,8 +15,10 @@ from lakeward.llm.decontamination import words_of
 from lakeward.llm.storage import stored
 from lakeward.llm.textblocks import text_blocks
 
-#: Labelled documents that a model is fitted on, and voters it may have.
-SAMPLE_DOCS, VOTERS = 20_000, 256
+#: Labelled documents that a model is fitted on.
+SAMPLE_DOCS = 20_000
+#: Toxic texts that a voter stands in at least, its log odds, and its likelihood ratio (chance gives 15 once in 10,000 words).
+LEAST_TEXTS, LEAST_ODDS, LEAST_RATIO = 5, 2.5, 15.0
 #: Lengths in bytes of the word beginnings that vote besides whole words.
 STEMS = (4, 5, 6, 8)
 #: How often a given label is taken to be right.
@@ -106,19 +108,25 @@ def fit_linear(votes: np.ndarray, target: np.ndarray, penalty: float = 0.1, roun
 def unrelated(patterns: list[bytes]) -> list[bytes]:
     """The patterns in order, without those that an earlier one begins or continues."""
     kept: list[bytes] = []
+    stems: set[bytes] = set()
+    starts: set[bytes] = set()
     for p in patterns:
         stem = p.rstrip(b"*")
-        if not any(stem.startswith(k.rstrip(b"*")) or k.startswith(stem) for k in kept):
+        own = {stem[:n] for n in range(1, len(stem) + 1)}
+        if stem not in starts and not own & stems:
             kept.append(p)
+            stems.add(stem)
+            starts |= own
     return kept
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS, voters: int = VOTERS) -> Classifier:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> Classifier:
     """Learn a classifier from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``).
 
     At most ``sample`` labelled documents, chosen by a hash of their id, are
-    used.  Words and word beginnings far commoner in toxic ones become
-    voters; the label model turns their votes into soft labels, and the
+    used.  Of every word that is far commoner in toxic ones than chance
+    allows, the best form (whole or a beginning) becomes a voter, however many
+    there are; the label model turns their votes into soft labels, and the
     classifier is trained on those.  Without toxic examples or voters, every
     text scores 0.
     """
@@ -136,8 +144,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS,
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     )
     odds = F.log((F.col("toxic") + 0.5) * (clean + 1) / ((F.col("clean") + 0.5) * (toxic + 1)))
-    best = counts.filter(F.col("toxic") >= max(5, toxic // 200)).withColumn("odds", odds).filter("odds > 2.5")
-    best = best.orderBy(F.desc(F.col("toxic") * F.col("odds")), F.length("pattern"), "pattern").limit(voters).collect()
+    seen, share = F.col("toxic") + F.col("clean"), toxic / max(toxic + clean, 1)
+    part = lambda n, expected: F.when(n > 0, n * F.log(n / (seen * F.lit(expected)))).otherwise(0.0)
+    ratio = 2 * (part(F.col("toxic"), share) + part(F.col("clean"), 1 - share))
+    best = counts.filter(F.col("toxic") >= LEAST_TEXTS).withColumn("odds", odds).filter((F.col("odds") > LEAST_ODDS) & (ratio > LEAST_RATIO))
+    best = best.orderBy(F.desc(F.col("toxic") * F.col("odds")), F.length("pattern"), "pattern").collect()
     if not best:
         return Classifier({}, -30.0)
     names = unrelated([bytes(r.pattern) for r in best])

@@ -30,6 +30,20 @@ def test_held_out_documents(spark):
     assert np.mean([got[i] == y for i, y in labels if i < 200]) > 0.97
 
 
+def test_rare_insults_of_a_large_vocabulary_count(spark):
+    """200 invented insults, each in about 9 of 1,200 toxic texts, half of which hold two."""
+    rng = random.Random(10)
+    insults = ["".join(rng.choices("bcdfgklmnprstvz", k=9)) for _ in range(200)]
+    say = lambda: ["w" + str(rng.randint(0, 300)) for _ in range(12)]
+    docs = [(i, " ".join([*say(), insults[i % 200], *rng.sample(insults, rng.randint(0, 1))])) for i in range(1200)]
+    docs += [(i, " ".join(say())) for i in range(1200, 6000)]
+    labels = spark.createDataFrame([(i, int(i < 1200)) for i, _ in docs], LABELS)
+    model = fit_toxicity(spark.createDataFrame(docs, DOCS), labels)
+    alone = spark.createDataFrame([(i, f"w1 {w} w2") for i, w in enumerate(insults)] + [(1000, "w1 w2 w3")], DOCS)
+    got = {r.doc_id: r.predicted for r in score_toxicity(alone, model).collect()}
+    assert got.pop(1000) == 0 and np.mean(list(got.values())) > 0.95
+
+
 def test_label_model_corrects_wrong_labels():
     rng = np.random.default_rng(0)
     truth = rng.random(4000) < 0.3
