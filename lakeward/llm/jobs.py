@@ -15,6 +15,7 @@ from lakeward.llm.exact_dedup import exact_duplicates
 from lakeward.llm.language import fit_languages, identify_languages
 from lakeward.llm.language_model import score_texts
 from lakeward.llm.licenses import license_notices
+from lakeward.llm.manifest import dataset_manifest, proof_digest
 from lakeward.llm.near_dedup import near_duplicates
 from lakeward.llm.repeated_spans import remove_repeats
 from lakeward.llm.secrets import secrets_in
@@ -110,3 +111,12 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     return score_texts(docs, docs.filter(fold(7) != 2)).select(
         "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
+
+
+def verified_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The digest tree over all documents, checked against copies of which half lost their line breaks."""
+    even = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    found = F.when(even, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return dataset_manifest(_documents(spark, root), found).select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", "verified"
+    )
