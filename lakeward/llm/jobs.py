@@ -17,6 +17,7 @@ from lakeward.llm.language_model import score_texts
 from lakeward.llm.licenses import license_notices
 from lakeward.llm.manifest import dataset_manifest, proof_digest
 from lakeward.llm.near_dedup import near_duplicates
+from lakeward.llm.phrases import collocations
 from lakeward.llm.repeated_spans import remove_repeats
 from lakeward.llm.secrets import secrets_in
 from lakeward.llm.tokens import encode_texts
@@ -120,3 +121,8 @@ def verified_manifest(spark: SparkSession, root: str) -> DataFrame:
     return dataset_manifest(_documents(spark, root), found).select(
         "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", "verified"
     )
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest word pairs and triples of each language."""
+    return collocations(_documents(spark, root))
