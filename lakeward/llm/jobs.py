@@ -22,6 +22,7 @@ from lakeward.llm.repeated_spans import remove_repeats
 from lakeward.llm.secrets import secrets_in
 from lakeward.llm.tokens import encode_texts
 from lakeward.llm.toxicity import fit_toxicity, score_toxicity
+from lakeward.llm.vectors import nearest_vectors
 from lakeward.session import checkpoint_root, read_table
 
 
@@ -126,3 +127,9 @@ def verified_manifest(spark: SparkSession, root: str) -> DataFrame:
 def language_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The strongest word pairs and triples of each language."""
     return collocations(_documents(spark, root))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most similar vectors of every embedding whose id 20 divides."""
+    checkpoint_root(spark)
+    return nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
