@@ -17,7 +17,7 @@ TREE_BYTES, QUERY_BLOCK, LEAF = 8 << 20, 1024, 1024
 #: Bytes of the sample that the shards' borders are fitted on, and sampled points in a shard at least.
 SAMPLE_BYTES, SAMPLE_LEAF = 16 << 20, 32
 #: Factors to choose from, and the share of true neighbours that sampled queries must find with one.
-FACTORS, RECALL = (12, 8, 6, 5, 4, 3, 2.5, 2, 1.5, 1.25), 0.98
+FACTORS, RECALL, FIT_ROWS = (12, 8, 6, 5, 4, 3, 2.5, 2, 1.5, 1.25), 0.98, 8192
 
 
 def matrix(column: pa.ChunkedArray | pa.Array, width: int, norm: float | None = None) -> np.ndarray:
@@ -148,9 +148,11 @@ class VantageTree:
 def fit_factor(sample: np.ndarray, share: float, k: int, queries: int = 128) -> float:
     """The largest factor with which searches among the sampled points still find nearly all neighbours.
 
-    ``share`` is the part of all points that were sampled.  As many
-    neighbours are sought as lie within reach of the ``k`` nearest of all.
+    ``share`` is the part of all points that were sampled; no more than
+    ``FIT_ROWS`` of them are compared.  As many neighbours are sought as lie within reach of the ``k`` nearest of all.
     """
+    step = math.ceil(len(sample) / FIT_ROWS)
+    sample, share = sample[::step], share / step
     tree, near = VantageTree(sample, max(len(sample) // 64, SAMPLE_LEAF)), max(round(k * share), 1) + 1
     rows = sample[:: max(len(sample) // queries, 1)] * np.r_[np.ones(sample.shape[1] - 1), 0]
     rows = rows[rows.any(axis=1)]
