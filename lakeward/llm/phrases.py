@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from lakeward.llm.storage import stored
 from lakeward.llm.textblocks import text_blocks, text_bytes
 
-#: Parts that the counter of one word is dealt over, so that a very common word is spread over tasks.
-PARTS = 16
+#: Bundles of stripes that a task's counts are dealt to for each shuffle partition.
+BUNDLES = 8
+#: Parts in which the phrases of a language are ranked before all of them are.
+RANKED_PARTS = 32
 #: Words counted at once inside a task.
 STEP = 1 << 20
 
@@ -23,7 +25,6 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\x0a\x0b\x0c\x0d"))
 _APART = _BREAK | np.isin(np.arange(256), list(b" \t"))
-_STRIPE = "lang string, first string, part int, second array<string>, third array<string>, n array<bigint>"
 
 
 def words_of(column: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
@@ -40,61 +41,83 @@ def words_of(column: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.nda
     return coded.indices.to_numpy(), coded.dictionary, np.cumsum(_BREAK[data])[starts] + text, text
 
 
-def _stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word, how often it stands and what follows it; the empty word's counter holds all words."""
-    for batch in text_blocks(batches, "text"):
-        ids, words, piece, text = words_of(batch.column("text"))
-        none = len(words)
-        parts = np.array([zlib.crc32(w.as_buffer()) % PARTS for w in words] + [0], np.int32)
-        names = pa.concat_arrays([words, pa.array([""])])
-        langs = batch.column("lang").dictionary_encode()
-        lang = langs.indices.to_numpy()[text]
-        for at in range(0, len(ids), STEP):
-            own = slice(at, at + STEP)
-            firsts, absent = ids[own], np.full(len(ids[own]), none, np.int32)
-            follow = []
-            for k in (1, 2):
-                after = absent.copy()
-                ahead = np.flatnonzero(piece[at + k :][: len(firsts)] == piece[own][: max(len(ids) - at - k, 0)])
-                after[ahead] = ids[at + k + ahead]
-                follow.append(after)
-            pair, triple = follow[0] != none, follow[1] != none
-            columns = [
-                np.r_[lang[own], lang[own], lang[own][pair], lang[own][triple]],
-                np.r_[absent, firsts, firsts[pair], firsts[triple]],
-                np.r_[absent, absent, follow[0][pair], follow[0][triple]],
-                np.r_[absent, absent, absent[pair], follow[1][triple]],
-            ]
-            counted = pa.table(columns, ["lang", "first", "second", "third"]).group_by(
-                ["lang", "first", "second", "third"], use_threads=False
-            ).aggregate([([], "count_all")])
-            tongue, first, second, third, n = (counted.column(c).to_numpy() for c in ("lang", "first", "second", "third", "count_all"))
-            order = np.lexsort((parts[second], first, tongue))
-            tongue, first, second, third, n = (c[order] for c in (tongue, first, second, third, n))
-            key = np.stack([tongue, first, parts[second]])
-            new = np.flatnonzero(np.r_[True, (key[:, 1:] != key[:, :-1]).any(axis=0)])
-            edges = pa.array(np.r_[new, len(first)].astype(np.int32))
-            yield pa.RecordBatch.from_arrays([
-                langs.dictionary.take(pa.array(tongue[new])), names.take(pa.array(first[new])), pa.array(key[2][new], pa.int32()),
-                *(pa.ListArray.from_arrays(edges, names.take(pa.array(c))) for c in (second, third)),
-                pa.ListArray.from_arrays(edges, pa.array(n, pa.int64())),
-            ], ["lang", "first", "part", "second", "third", "n"])
+def _joined(values: pa.Array, starts: np.ndarray, separator: str) -> pa.Array:
+    """Neighbouring texts joined into one for each start."""
+    edges = pa.array(np.r_[starts, len(values)].astype(np.int32))
+    return pc.binary_join(pa.ListArray.from_arrays(edges, values), separator)
+
+
+def _stripes(bundles: int):
+    """For each one or two words, how often they stand and what follows them, many such stripes in a text.
+
+    A line is a stripe: its words, then tab-separated counts of the words
+    that follow, where no word stands for the prefix itself.  The stripe
+    without words counts all of them.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches, "text", 2 << 20):
+            ids, words, piece, text = words_of(batch.column("text"))
+            none = len(words)
+            hashes = np.array([zlib.crc32(w.as_buffer()) for w in words] + [0])
+            names = pa.concat_arrays([words, pa.array([""])])
+            langs = batch.column("lang").dictionary_encode()
+            lang = langs.indices.to_numpy()[text]
+            for at in range(0, len(ids), STEP):
+                own = slice(at, at + STEP)
+                firsts, absent = ids[own], np.full(len(ids[own]), none, np.int32)
+                follow = []
+                for k in (1, 2):
+                    after = absent.copy()
+                    ahead = np.flatnonzero(piece[at + k :][: len(firsts)] == piece[own][: max(len(ids) - at - k, 0)])
+                    after[ahead] = ids[at + k + ahead]
+                    follow.append(after)
+                pair, triple = follow[0] != none, follow[1] != none
+                columns = [
+                    np.r_[lang[own], lang[own], lang[own][pair], lang[own][triple]],
+                    np.r_[absent, firsts, firsts[pair], firsts[triple]],
+                    np.r_[absent, absent, follow[0][pair], follow[0][triple]],
+                    np.r_[absent, absent, absent[pair], follow[1][triple]],
+                ]
+                counted = pa.table(columns, ["lang", "first", "second", "third"]).group_by(
+                    ["lang", "first", "second", "third"], use_threads=False
+                ).aggregate([([], "count_all")])
+                tongue, first, second, third, n = (counted.column(c).to_numpy() for c in ("lang", "first", "second", "third", "count_all"))
+                bundle = (31 * hashes[first] + hashes[second]) % bundles
+                order = np.lexsort((second, first, bundle, tongue))
+                key = np.stack([tongue, bundle, first, second])[:, order]
+                changes = key[:, 1:] != key[:, :-1]
+                stripe = np.flatnonzero(np.r_[True, changes.any(axis=0)])
+                item = pc.binary_join_element_wise(names.take(pa.array(third[order])), pa.array(n[order]).cast(pa.string()), " ")
+                prefix = pc.binary_join_element_wise(names.take(pa.array(key[2][stripe])), names.take(pa.array(key[3][stripe])), " ")
+                lines = pc.binary_join_element_wise(prefix, _joined(item, stripe, "\t"), "\t")
+                new = np.flatnonzero(np.r_[True, changes[:2].any(axis=0)])
+                yield pa.RecordBatch.from_arrays([
+                    langs.dictionary.take(pa.array(key[0][new])), pa.array(key[1][new], pa.int32()),
+                    _joined(lines, np.searchsorted(stripe, new), "\n"),
+                ], ["lang", "bundle", "stripes"])
+
+    return count
 
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """Occurrences of words, pairs and triples within pieces, those with ``least`` or more; the empty phrase counts all words.
 
-    Tasks turn their texts into stripes: a word with the counter of what
-    follows it.  A stripe travels as one row, and stripes of one word are
+    Tasks turn their texts into stripes: one or two words with the counts of
+    what follows.  Stripes travel in bundles, and those of the same words are
     added up entry by entry where they meet.  Columns: lang, phrase, size
     (its words), n.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    met = texts.mapInArrow(_stripes, _STRIPE).repartition("lang", "first", "part")
-    entries = met.select("lang", "first", "part", F.inline(F.arrays_zip("second", "third", "n")))
-    counts = entries.groupBy("lang", "first", "part", "second", "third").agg(F.sum("n").alias("n"))
-    words = F.filter(F.array("first", "second", "third"), lambda w: w != "")
-    kept = counts.filter((F.col("n") >= least) | (F.col("first") == ""))
+    bundles = BUNDLES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = texts.mapInArrow(_stripes(bundles), "lang string, bundle int, stripes string").repartition("lang", "bundle")
+    stripes = met.select("lang", "bundle", F.explode(F.split("stripes", "\n")).alias("stripe"))
+    entries = stripes.select("lang", "bundle", F.split("stripe", "\t").alias("parts")).select(
+        "lang", "bundle", F.col("parts")[0].alias("prefix"), F.explode(F.slice("parts", 2, F.size("parts") - 1)).alias("entry"))
+    counts = entries.groupBy("lang", "bundle", "prefix", F.substring_index("entry", " ", 1).alias("last")).agg(
+        F.sum(F.substring_index("entry", " ", -1).cast("bigint")).alias("n"))
+    words = F.filter(F.split(F.concat_ws(" ", "prefix", "last"), " "), lambda w: w != "")
+    kept = counts.filter((F.col("n") >= least) | (F.col("prefix") == " "))
     return kept.select("lang", F.array_join(words, " ").alias("phrase"), F.size(words).alias("size"), "n")
 
 
@@ -135,7 +158,9 @@ def collocations(docs: DataFrame, least: int = 10, best: int = 2000, share: int
     inner = F.array(part(F.lit(1), F.lit(2)), part(F.lit(2), F.lit(2)))
     longer = phrases.filter("size = 3").select("lang", F.explode(inner).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     alone = scored.join(longer, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("longer") < share * F.col("a"), F.lit(True)))
-    order = Window.partitionBy("lang").orderBy(F.desc("s.score"), F.desc("a"), "phrase")
-    ranked = alone.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best)
+    order = [F.desc("s.score"), F.desc("a"), F.col("phrase")]
+    place = lambda *group: F.row_number().over(Window.partitionBy("lang", *group).orderBy(*order))
+    some = alone.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))  # each part ranks its own first
+    ranked = some.withColumn("rank", place("part")).filter(F.col("rank") <= best).withColumn("rank", place()).filter(F.col("rank") <= best)
     totals = counts.filter("size = 0").groupBy("lang").agg(F.sum("n").alias("n"))
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "s.l", "s.r", "n", "s.score")

@@ -59,10 +59,11 @@ def test_long_text_is_counted_in_steps(spark, monkeypatch):
 
     def total():
         found = Counter()
-        for b in phrases._stripes(iter([batch])):
-            for row in b.to_pylist():
-                for second, third, n in zip(row["second"], row["third"], row["n"]):
-                    found[row["first"], second, third] += n
+        for b in phrases._stripes(4)(iter([batch])):
+            for line in "\n".join(b.column("stripes").to_pylist()).split("\n"):
+                prefix, *entries = line.split("\t")
+                for word, n in (e.split(" ") for e in entries):
+                    found[(*prefix.split(" "), word)] += int(n)
         return found
 
     whole = total()
