@@ -15,14 +15,19 @@ def one_document(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON document, else null.
 
     ``try_parse_json`` alone accepts trailing text after the first
-    document, so the text is wrapped in brackets and must parse to an array
-    of exactly one element.  The parsed array is bound once through a
-    lambda, so each text is parsed a single time.  A JSON ``null`` document
-    gives a VARIANT null, which is not SQL NULL.
+    document, so the text is put into an array together with a hash of
+    itself.  The array must have exactly these two elements: text that
+    closes the array early, or holds more than one document, loses the hash
+    or moves it.  The parsed array is bound once through a lambda, so each
+    text is parsed a single time.  A JSON ``null`` document gives a VARIANT
+    null, which is not SQL NULL.
     """
-    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    single = F.filter(F.array(items), lambda a: F.array_size(a) == 1)
-    return F.get(single, 0).getItem(0)
+    mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))
+    items = F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
+    marked = lambda a: F.coalesce(F.try_variant_get(F.get(a, 1), "$", "bigint") == mark, F.lit(False))
+    whole = F.filter(F.array(items), lambda a: (F.array_size(a) == 2) & marked(a))
+    return F.get(whole, 0).getItem(0)
 
 
 def is_object(v: Column) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions import blank_to_null, lower_trim, strip_ws
+from lakeward.functions import blank_to_null, lower_trim, strip_ws, utc_date
+from lakeward.operators.audit import EXPORT_OPERATIONS, SHOWN_COPY, masked_address, nulls_last, pseudonym
 from lakeward.session import checkpoint_root
 
 
@@ -77,8 +78,8 @@ REQUIRED_FIELDS = [
 ]
 
 
-def access_request_outcomes(requests: DataFrame) -> DataFrame:
-    """Outcome per request id: rejected, held or granted.
+def judged_requests(requests: DataFrame) -> DataFrame:
+    """The request that counts for each request id, with its ``role`` and ``outcome``: rejected, held or granted.
 
     The latest copy of a request (highest page, then position) wins.  A
     missing field or unknown role rejects it; an elevated role without
@@ -100,5 +101,81 @@ def access_request_outcomes(requests: DataFrame) -> DataFrame:
         .when(role.isin(ELEVATED_ROLES) & (F.coalesce(F.col("approved_at"), F.lit("")) == ""), F.lit("held"))
         .otherwise(F.lit("granted"))
     )
-    return latest.select("account_id", "request_id", role.alias("role"), outcome.alias("outcome"))
+    return latest.withColumns({"role": role, "outcome": outcome})
+
+
+def access_request_outcomes(requests: DataFrame) -> DataFrame:
+    """Role and outcome per request id, see :func:`judged_requests`."""
+    return judged_requests(requests).select("account_id", "request_id", "role", "outcome")
+
+
+GRANT = ["account_id", "workspace_id", "principal_id", "role"]
+
+
+def requested_grants(requests: DataFrame) -> DataFrame:
+    """The granted requests: account_id, request_id, the grant that each asks for, and task_id."""
+    return judged_requests(requests).filter("outcome = 'granted'").select(
+        "account_id", "request_id", F.col("target_workspace_id").alias("workspace_id"),
+        F.col("requestor_object_id").alias("principal_id"), "role", "task_id",
+    )
+
+
+def assign_roles(granted: DataFrame, held: DataFrame) -> DataFrame:
+    """What carrying out ``granted`` requests does beside the grants already ``held``.
+
+    ``result`` is ``assigned`` for the request that brings a new grant, the
+    one with the smallest id if several ask for it, and ``already_held`` for
+    every other one.  Both complete the request's task.
+    """
+    first = granted.groupBy(*GRANT).agg(F.min("request_id").alias("first"))
+    new = first.join(held.select(*GRANT).distinct(), GRANT, "left_anti")
+    result = F.when(F.col("first") == F.col("request_id"), "assigned").otherwise("already_held")
+    return granted.join(new, GRANT, "left").select(
+        "account_id", "request_id", "workspace_id", "principal_id", "role", "task_id", result.alias("result"))
+
+
+
+def sensitive_use(audit: DataFrame, assets: DataFrame) -> DataFrame:
+    """Successful use of sensitive ``assets`` (``asset_id, derived``) per UTC month and user.
+
+    Columns: month, user_id, events, items, derived_items (sensitive only
+    through lineage), exports and last_access.  Events count once, whatever
+    their copies.
+    """
+    used = audit.filter("result_status = 'Succeeded'").join(assets, F.col("item_id") == F.col("asset_id"))
+    month = F.trunc(utc_date(F.col("creation_time")), "month").alias("month")
+    return used.groupBy(month, "user_id").agg(
+        F.count_distinct("record_id").alias("events"),
+        F.count_distinct("item_id").alias("items"),
+        F.count_distinct(F.when(F.col("derived"), F.col("item_id"))).alias("derived_items"),
+        F.count_distinct(F.when(F.col("operation").isin(EXPORT_OPERATIONS), F.col("record_id"))).alias("exports"),
+        F.max("creation_time").alias("last_access"),
+    )
+
 
+def restricted_views(audit: DataFrame, policies: DataFrame) -> DataFrame:
+    """What each principal may see of the audit log under its policy.
+
+    ``policies`` has one row per principal: ``workload`` admits its rows (null
+    admits all), ``hidden`` and ``masked`` list columns.  Hidden columns are
+    null; masked users are salted hashes, masked addresses lose their last
+    part and masked times their day.  Whoever has no policy sees nothing.  Of
+    differing copies of an event the first admitted one counts.  Policies are
+    joined to the rows by workload, so their number is not limited.
+    """
+    every = "every workload"
+    rules = policies.select("principal", "hidden", "masked", F.coalesce(F.concat(F.lit("="), "workload"), F.lit(every)).alias("admits"))
+    shown = ["creation_time", "operation", "user_id", "client_ip", "item_id"]
+    rows = audit.select("record_id", "content_created_at", *shown, F.explode(F.array(F.concat(F.lit("="), "workload"), F.lit(every))).alias("admits"))
+    first = F.min_by(F.struct(*shown), nulls_last(*SHOWN_COPY)).alias("e")
+    seen = rows.join(rules, "admits").groupBy("principal", "record_id").agg(first).join(policies.drop("workload"), "principal")
+    masks = {
+        "creation_time": F.timestamp_micros(F.unix_date(F.trunc(utc_date(F.col("e.creation_time")), "year")).cast("bigint") * F.lit(86_400_000_000)),
+        "user_id": pseudonym(F.col("e.user_id")),
+        "client_ip": masked_address(F.col("e.client_ip")),
+    }
+    columns = []
+    for c in shown:
+        value = F.when(F.array_contains("masked", c), masks[c]).otherwise(F.col(f"e.{c}")) if c in masks else F.col(f"e.{c}")
+        columns.append(F.when(~F.coalesce(F.array_contains("hidden", c), F.lit(False)), value).alias(c))
+    return seen.select("principal", "record_id", *columns)

@@ -12,36 +12,45 @@ from lakeward.functions import utc_date, utc_hour_of_day
 _MICROS_PER_MINUTE = 60_000_000
 
 
-def distinct_events(audit: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def nulls_last(*expressions: str) -> Column:
+    """A struct that orders by the given SQL expressions with nulls after all values."""
+    parts = [part for e in map(F.expr, expressions) for part in (e.isNull(), e)]
+    return F.struct(*[part.alias(f"o{i}") for i, part in enumerate(parts)])
+
+
+#: Which copy of an event counts: the first arrival, preferring one with the client address.
+ARRIVAL = ("content_created_at", "content_uri", "client_ip IS NULL", "client_ip")
+#: Which copy a restricted view shows.
+SHOWN_COPY = ("content_created_at", "client_ip IS NULL", "creation_time", "operation", "user_id", "client_ip", "item_id")
+
+
+def distinct_events(audit: DataFrame, columns: list[str] | None = None, order: tuple[str, ...] = ARRIVAL) -> DataFrame:
     """One row per record_id: retried blobs and blobs listed twice count once.
 
     Copies of an event can differ in small ways (a retried blob may lack
-    the client address), so the first arrival (earliest blob time, then
-    blob URI) is kept, preferring a copy that has the client address.
+    the client address); the one that comes first by ``order`` is kept.
     ``columns`` limits what is carried through the shuffle to what the
     caller reads (all columns by default), so a large payload only travels
     when it is used.
     """
     cols = [c for c in (columns or audit.columns) if c != "record_id"]
-    order = F.struct("content_created_at", "content_uri", F.col("client_ip").isNull(), "client_ip")
-    first = F.min_by(F.struct(*cols), order)
+    first = F.min_by(F.struct(*cols), nulls_last(*order))
     return audit.groupBy("record_id").agg(first.alias("e")).select("record_id", "e.*")
 
 
 def ingest_window(audit: DataFrame, as_of: dt.datetime, minutes: int = 600) -> DataFrame:
-    """Events of the blobs listed in ``[as_of - minutes, as_of)``, skipping blobs without a URI.
+    """Events of the blobs listed from ``minutes`` before ``as_of`` up to ``as_of`` itself, skipping blobs without a URI.
 
     A blob listed twice gives its events once; the same event in two blobs
     gives two rows.  When copies within one blob differ, the smallest (by
-    the output columns in order) is kept, so every run gives the same rows.
+    the output columns in order, nulls last) is kept, so every run gives
+    the same rows.
     """
     end = F.lit(as_of).cast("timestamp")
     start = end - F.expr(f"INTERVAL {int(minutes)} MINUTES")
-    selected = audit.filter(
-        (F.col("content_uri") != "") & (F.col("content_created_at") >= start) & (F.col("content_created_at") < end)
-    )
+    selected = audit.filter((F.col("content_uri") != "") & F.col("content_created_at").between(start, end))
     kept = ["content_created_at", "creation_time", "operation", "user_id", "item_id"]
-    return selected.groupBy("content_uri", "record_id").agg(F.min(F.struct(*kept)).alias("e")).select(
+    return selected.groupBy("content_uri", "record_id").agg(F.min_by(F.struct(*kept), nulls_last(*kept)).alias("e")).select(
         "content_uri", "record_id", *[f"e.{c}" for c in kept]
     )
 
@@ -140,6 +149,19 @@ def firing(sums: DataFrame) -> DataFrame:
     return sums.filter(fires).select("rule", "user_id", "window_start", "window_end", "value")
 
 
+def alert_events(audit: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct events with the facts that alerts need and any further ``columns``.
+
+    Of differing copies the earliest arrival counts, then the smallest time,
+    operation, user and payload.  Payloads only travel for operations whose
+    alerts read them; for others they can't change a result.
+    """
+    telling = F.when(F.col("operation").isin([*EXPORT_OPERATIONS, "ShareItem"]), F.col("payload"))
+    facts = alert_facts(audit.withColumn("telling", telling))
+    order = ("content_created_at", "creation_time", "operation", "user_id", "telling", *columns)
+    return distinct_events(facts, ["user_id", "creation_time", "operation", "exported", "shared_domain", *columns], order)
+
+
 def audit_alerts(audit: DataFrame) -> DataFrame:
     """Alerts per rule, user and window: mass export, failed sign-ins, off-hours
     activity, external sharing and admin changes.
@@ -147,9 +169,7 @@ def audit_alerts(audit: DataFrame) -> DataFrame:
     Every rule's windows come out of one aggregation with map-side partial
     sums, so a very active account does not concentrate in one task.
     """
-    return firing(alert_sums(distinct_events(
-        alert_facts(audit), ["user_id", "creation_time", "operation", "exported", "shared_domain"]
-    )))
+    return firing(alert_sums(alert_events(audit)))
 
 
 SESSION_GAP = "30 minutes"
@@ -213,16 +233,24 @@ PSEUDONYM_SALT = "gov-salt-1:"
 _IPV4 = r"^(\d+)\.(\d+)\.(\d+)\.(\d+)$"
 
 
+def pseudonym(user: Column, salt: str = PSEUDONYM_SALT) -> Column:
+    """A salted hash in place of a user's name."""
+    return F.sha2(F.concat(F.lit(salt), user), 256)
+
+
+def masked_address(ip: Column) -> Column:
+    """An IPv4 address with its last part replaced by ``x``; null for anything else."""
+    return F.when(ip.rlike(_IPV4), F.concat(F.regexp_extract(ip, r"^(\d+\.\d+\.\d+)\.", 1), F.lit(".x")))
+
+
 def minimum_necessary_view(audit: DataFrame, workload: str = "Analytics", salt: str = PSEUDONYM_SALT) -> DataFrame:
     """Restricted view: payload dropped, users hashed with a salt, IPs masked, year only."""
-    ip = F.col("client_ip")
-    masked = F.when(ip.rlike(_IPV4), F.concat(F.regexp_extract(ip, r"^(\d+\.\d+\.\d+)\.", 1), F.lit(".x")))
     kept = ["creation_time", "operation", "user_id", "client_ip", "item_id"]
-    return distinct_events(audit.filter(F.col("workload") == workload), kept).select(
+    return distinct_events(audit.filter(F.col("workload") == workload), kept, SHOWN_COPY).select(
         "record_id",
         F.year(utc_date(F.col("creation_time"))).alias("event_year"),
         "operation",
-        F.sha2(F.concat(F.lit(salt), F.col("user_id")), 256).alias("user_hash"),
-        masked.alias("client_ip"),
+        pseudonym(F.col("user_id"), salt).alias("user_hash"),
+        masked_address(F.col("client_ip")).alias("client_ip"),
         "item_id",
     )

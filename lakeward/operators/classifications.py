@@ -101,21 +101,14 @@ def orphan_classifications(classifications: DataFrame, assets: DataFrame) -> Dat
 FEED_COLUMNS = ["asset_id", "account_id", "classification", "propagate", "origin", "created_at"]
 
 
-def feed_rows(feed: DataFrame) -> DataFrame:
-    """Distinct feed rows with their number of copies (the store's row-level form)."""
-    return feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-
-
 def merge_feed_rows(store_rows: DataFrame | None, feed: DataFrame) -> DataFrame:
-    """Fold a feed into the row-level store.
+    """Fold a feed into the row-level store, which holds each distinct row once.
 
-    Each distinct row keeps the largest number of copies seen in one feed,
-    so merging the same feed again, or a subset of it, changes nothing.
+    Merging the same feed again, a subset of it, or its parts in any order
+    gives the same rows.
     """
-    incoming = feed_rows(feed)
-    if store_rows is None:
-        return incoming
-    return store_rows.unionByName(incoming).groupBy(*FEED_COLUMNS).agg(F.max("copies").alias("copies"))
+    incoming = feed.select(*FEED_COLUMNS)
+    return (incoming if store_rows is None else store_rows.select(*FEED_COLUMNS).unionByName(incoming)).distinct()
 
 
 def classification_store(store_rows: DataFrame) -> DataFrame:
@@ -125,5 +118,5 @@ def classification_store(store_rows: DataFrame) -> DataFrame:
         F.max("created_at").alias("last_seen"),
         F.bool_or("propagate").alias("propagate"),
         F.sort_array(F.collect_set("origin")).alias("origins"),
-        F.sum("copies").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("rows"),
     )

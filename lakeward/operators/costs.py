@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeward.functions import round_half_up
+from lakeward.functions import round_half_up, utc_date
 from lakeward.operators.catalog import DAYS_PER_MONTH, GOVERNED_ASSET_DAILY_PRICE
 
 # Resource path segment of catalog accounts (compared lower-cased).
@@ -223,3 +223,26 @@ def recommendations(accounts: DataFrame, capacity: DataFrame, history: DataFrame
         "account_id", (F.col("pos") + 1).cast("int").alias("ordinal"), "r.rule", "r.priority", "r.code",
         "r.saving", "r.evidence",
     )
+
+
+def domain_chargeback(billing: DataFrame, assets: DataFrame, audit: DataFrame) -> DataFrame:
+    """Each account's monthly bill, dealt to its domains by the use of their assets.
+
+    A domain is a collection within an account; assets without one form a
+    domain too.  A bill is the sum of distinct billing lines per account,
+    month and currency (USD where it is missing).  Use is counted in distinct
+    events; an event that names several domains counts in each.  A bill whose
+    account used nothing that month stays whole, with no domain, so the rows
+    of a bill always add up to it.
+    """
+    month = lambda day: F.trunc(day, "month").alias("month")
+    bills = billing.distinct().groupBy("account_id", month(F.col("usage_date")), F.coalesce("currency", F.lit("USD")).alias("currency")).agg(
+        F.sum("cost").cast("double").alias("bill"))
+    domains = assets.select(F.col("guid").alias("item_id"), "account_id", F.col("collection").alias("domain")).distinct()
+    used = audit.select("item_id", "record_id", month(utc_date(F.col("creation_time")))).join(domains, "item_id")
+    use = used.groupBy("account_id", "month", "domain").agg(F.count_distinct("record_id").alias("events"))
+    totals = use.groupBy("account_id", "month").agg(F.sum("events").alias("total"))
+    share = F.coalesce(F.col("events") / F.col("total"), F.lit(1.0))
+    return bills.join(use.join(totals, ["account_id", "month"]), ["account_id", "month"], "left").select(
+        "month", "account_id", "currency", "domain", F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
+        share.alias("share"), (share * F.col("bill")).alias("cost"))

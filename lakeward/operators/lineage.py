@@ -64,6 +64,36 @@ def reachable(seeds: DataFrame, edges: DataFrame, max_depth: int | None = None,
     return out
 
 
+def reached(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every asset that at least one of ``seeds`` (``asset_id``) leads to, seeds not included unless on a cycle.
+
+    One set is followed as a whole, so the work grows with the assets and
+    edges reached and not with the pairs of seed and asset.
+    """
+    checkpoint_root(_spark(seeds))
+    e = clean_edges(edges).withColumnRenamed("src", "asset_id").checkpoint()
+    frontier = seeds.select("asset_id").distinct()
+    found = None
+    while True:
+        nxt = frontier.join(e, "asset_id").select(F.col("dst").alias("asset_id")).distinct()
+        if found is not None:
+            nxt = nxt.join(found, "asset_id", "left_anti")
+        frontier = nxt.checkpoint()
+        if found is not None and frontier.isEmpty():
+            return found
+        found = frontier if found is None else found.unionByName(frontier)
+
+
+def sensitive_assets(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """Assets that carry one of ``labels`` or derive from one whose label propagates.
+
+    Columns: asset_id, and ``derived`` where only lineage makes it sensitive.
+    """
+    own = labels.select("asset_id").distinct()
+    further = reached(labels.filter("propagate"), edges).join(own, "asset_id", "left_anti")
+    return own.withColumn("derived", F.lit(False)).unionByName(further.withColumn("derived", F.lit(True)))
+
+
 def lineage_impact(edges: DataFrame, seeds: DataFrame, max_depth: int = 10) -> DataFrame:
     """Downstream assets of each seed within ``max_depth`` hops, shortest depth."""
     checkpoint_root(_spark(seeds))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.operators.graph import components
+
 
 def row_digest(df: DataFrame, columns: list[str]) -> F.Column:
     """SHA-256 over all listed columns, nulls distinct from empty text."""
@@ -63,12 +65,12 @@ def match_merge(master: DataFrame, changes: DataFrame) -> DataFrame:
     once in the master keeps its latest version.  A change joins the master
     party it names by ``party_id``; otherwise the master party with the same
     match key (:func:`party_match_key`, lowest id when the master repeats a
-    key).  All changes under an id the master lacks go together: the key that
-    any of them has decides for all, and if no master party has it, they form
-    a new party under the id supplied.  Changes without an id that share a
-    key join the new party with that key or form one, and a change with
-    neither becomes a party of its own.  Ids made up here come from the key
-    or the record, so a rerun gives the same ids.
+    key).  Ids that the master lacks and the keys of their changes form new
+    parties: ids and keys that are linked in any way, also through others,
+    belong to one.  If the master has any of its keys, its changes under new
+    ids join that master party (the lowest of several).  A change with neither
+    id nor key becomes a party of its own.  A new party is named by its lowest
+    id, else after its key or record, so a rerun gives the same ids.
 
     Per party and field the value with the latest ``modified_ts`` among the
     master row and its changes is kept, ignoring nulls (ties go to the
@@ -87,26 +89,27 @@ def match_merge(master: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("__key").agg(F.min("party_id").alias("__key_owner"))
     )
     ch = changes.select(*PARTY_COLUMNS).withColumn("__key", party_match_key(F.col("legal_name"), F.col("birth_date")))
-    unknown = (
-        ch.join(known_ids, ch["party_id"] == known_ids["__known_id"], "left_anti").filter("party_id IS NOT NULL")
-        .groupBy(F.col("party_id").alias("__new_id")).agg(F.min("__key").alias("__key"))
-    )
-    key_first = unknown.filter("__key IS NOT NULL").groupBy("__key").agg(F.min("__new_id").alias("__key_first"))
-    moved = unknown.join(key_owner, "__key", "left").join(key_first, "__key", "left").select(
-        "__new_id", F.coalesce("__key_owner", "__key_first", "__new_id").alias("__new_party")
-    )
+    new = ch.join(known_ids, ch["party_id"] == known_ids["__known_id"], "left_anti")
+    name = F.when(F.col("party_id").isNotNull(), F.concat(F.lit("id "), "party_id"))
+    links = new.select(name.alias("a"), F.concat(F.lit("key "), "__key").alias("b"))
+    group = components(links).withColumn("__key", F.when(F.col("node").startswith("key "), F.substr("node", F.lit(5))))
+    group = group.withColumn("__id", F.when(F.col("node").startswith("id "), F.substr("node", F.lit(4)))).join(key_owner, "__key", "left")
+    parties = group.groupBy("component").agg(
+        F.coalesce(F.min("__key_owner"), F.min("__id"), new_party_id(F.min("__key"))).alias("__party"))
+    places = group.join(parties, "component").select("__id", F.col("__key").alias("__linked_key"), "__party").checkpoint()
+    by_id = places.filter("__id IS NOT NULL").select("__id", F.col("__party").alias("__id_party"))
+    by_key = places.filter("__linked_key IS NOT NULL").select("__linked_key", F.col("__party").alias("__key_party"))
     resolved = (
         ch.join(known_ids, ch["party_id"] == known_ids["__known_id"], "left")
-        .join(moved, ch["party_id"] == moved["__new_id"], "left")
+        .join(by_id, ch["party_id"] == by_id["__id"], "left")
         .join(key_owner, "__key", "left")
-        .join(key_first, "__key", "left")
+        .join(by_key, ch["__key"] == by_key["__linked_key"], "left")
         .select(
             F.coalesce(
                 F.when(F.col("__known"), F.col("party_id")),
-                F.col("__new_party"),
+                F.col("__id_party"),
                 F.col("__key_owner"),
-                F.col("__key_first"),
-                new_party_id(F.col("__key")),
+                F.col("__key_party"),
                 new_party_id(F.to_json(F.struct(*[F.col(c) for c in PARTY_COLUMNS[1:]]))),
             ).alias("party_id"),
             *PARTY_FIELDS, "modified_ts", "source", F.lit(False).alias("__is_master"),

@@ -203,7 +203,8 @@ def listing_changes(earlier: DataFrame, current: DataFrame, extensions: list[str
     """Data files that were ``added``, ``modified`` or ``deleted`` between two listings.
 
     A file is modified when its size or time differs.  Of repeated lines the
-    latest counts; a deleted file keeps its earlier size and time.
+    latest counts.  ``old_length`` and ``new_length`` are the file's sizes,
+    null in a listing that lacks it.
     """
     def files(listing: DataFrame, name: str) -> DataFrame:
         latest = F.max(F.struct("last_modified", "content_length")).alias(name)
@@ -212,6 +213,6 @@ def listing_changes(earlier: DataFrame, current: DataFrame, extensions: list[str
     both = files(earlier, "old").join(files(current, "new"), ["lakehouse_id", "path"], "full_outer")
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "deleted").otherwise("modified")
     return both.filter(~F.col("old").eqNullSafe(F.col("new"))).select(
-        "lakehouse_id", "path", F.coalesce("new", "old")["content_length"].alias("content_length"),
-        F.coalesce("new", "old")["last_modified"].alias("last_modified"), change.alias("change"),
+        "lakehouse_id", "path", change.alias("change"),
+        F.col("old.content_length").alias("old_length"), F.col("new.content_length").alias("new_length"),
     )

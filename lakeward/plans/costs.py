@@ -138,3 +138,9 @@ def cost_report(spark: SparkSession, root: str) -> DataFrame:
     target = job_folder(spark, "cost_report")
     report.write.mode("errorifexists").json(target)
     return spark.read.schema(report.schema).json(target)
+
+
+def domain_chargeback(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly bills charged to data domains by use."""
+    return costs.domain_chargeback(
+        read_table(spark, root, "billing_rows"), read_table(spark, root, "catalog_assets"), read_table(spark, root, "audit_records"))

@@ -54,6 +54,11 @@ def quality_rule_results(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def health_action_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Health actions by status, severity and domain, beside the controls that are failing."""
+    return health.health_action_summary(read_table(spark, root, "health_actions"), health_controls(spark, root), REFERENCE_TIME.date())
+
+
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Coverage, pass rates, score bands, top failing rules and score trend over daily runs."""
     datasets = spark.createDataFrame([(d,) for d in QUALITY_DATASETS], "dataset string")

@@ -1,11 +1,11 @@
 -- Security alerts: per rule, user and UTC tumbling window, the sum or count of distinct events, where it
--- reaches the rule's threshold.  An event is its earliest arrival (blob time, then blob, copies with an
--- address first).
+-- reaches the rule's threshold.  Of the copies of an event the earliest arrival counts, then the smallest
+-- by time, operation, user and payload.
 WITH e AS (
   SELECT *, CASE WHEN json_valid(payload) THEN payload END AS doc
   FROM audit_records
   QUALIFY row_number() OVER (PARTITION BY record_id
-                             ORDER BY content_created_at, content_uri, client_ip IS NULL, client_ip) = 1
+                             ORDER BY content_created_at, creation_time, operation, user_id, payload) = 1
 ),
 c AS (
   SELECT 'mass_export' AS rule, user_id, creation_time, 60 AS minutes,

@@ -1,7 +1,8 @@
 -- Analytics events with hashed users, masked addresses and the year only.
 WITH e AS (
   SELECT * FROM audit_records WHERE workload = 'Analytics'
-  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY content_created_at, content_uri, client_ip IS NULL, client_ip) = 1
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY content_created_at, client_ip IS NULL, creation_time, operation,
+                                      user_id, client_ip, item_id) = 1
 )
 SELECT record_id,
        year(creation_time AT TIME ZONE 'UTC')::INT AS event_year,

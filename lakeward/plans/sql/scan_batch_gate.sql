@@ -2,7 +2,7 @@
 WITH m AS (
   SELECT * FROM scan_messages
   QUALIFY row_number() OVER (PARTITION BY batch_id, message_id
-                             ORDER BY received_at, batch_id, broker_partition, enqueued_at, account_id, body) = 1
+                             ORDER BY received_at, batch_id, broker_partition, body, enqueued_at, account_id) = 1
 ),
 t AS (SELECT batch_id, message_id, TRY(decode(body)) AS text FROM m),
 whole AS (SELECT batch_id, message_id, CAST(text AS JSON) AS doc FROM t WHERE text IS NOT NULL AND json_valid(text)),

@@ -41,9 +41,20 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/lakeward/{job}/{uuid.uuid4().hex}"
 
 
+def _status(spark: SparkSession, path: str):
+    """The file system's entry for ``path``, or None; other errors are raised."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p) if fs.exists(p) else None
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder; errors of the file system are raised."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file; errors of the file system are raised."""
+    status = _status(spark, path)
+    return status is not None and status.isFile()

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeward.session import is_directory
+from lakeward.session import is_directory, is_file
 
 
 def latest(spark: SparkSession, store: str) -> tuple[int, DataFrame | None]:
-    """Number and rows of the last complete snapshot under ``store``; 0 and None before the first."""
-    number = 0
+    """Number of the last snapshot begun under ``store``, and the rows of the last one completed (None before the first).
+
+    A run that dies while writing leaves a folder without Spark's success
+    mark.  It is passed over, and the next snapshot gets a number of its own.
+    """
+    number, complete = 0, None
     while is_directory(spark, f"{store}/snapshot={number + 1}"):
         number += 1
-    return number, spark.read.parquet(f"{store}/snapshot={number}") if number else None
+        if is_file(spark, f"{store}/snapshot={number}/_SUCCESS"):
+            complete = number
+    return number, spark.read.parquet(f"{store}/snapshot={complete}") if complete else None
 
 
 def write_next(rows: DataFrame, store: str, number: int) -> DataFrame:
     """Write ``rows`` as the snapshot after ``number`` and read them back."""
     path = f"{store}/snapshot={number + 1}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

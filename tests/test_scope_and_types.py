@@ -14,7 +14,8 @@ def test_listing_changes(spark):
     new = [("l", "a.parquet", "false", 1, T(2024, 1, 1)), ("l", "b.csv", None, 2, T(2024, 2, 1)), ("l", "d.csv", "false", 3, T(2024, 2, 1)),
            ("l", "x/_delta_log/1.json", "false", 3, T(2024, 2, 1)), ("l", "e.csv", "true", 0, T(2024, 2, 1))]
     got = scans.listing_changes(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema)).collect()
-    assert {(r.path, r.change, r.content_length) for r in got} == {("b.csv", "modified", 2), ("c.json", "deleted", 1), ("d.csv", "added", 3)}
+    assert {(r.path, r.change, r.old_length, r.new_length) for r in got} == {
+        ("b.csv", "modified", 1, 2), ("c.json", "deleted", 1, None), ("d.csv", "added", None, 3)}
 
 
 def test_custom_pattern_under_a_known_name_and_minimum_ratio(spark):
