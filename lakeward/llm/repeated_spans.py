@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.llm.shingles import mix
@@ -38,23 +38,23 @@ class RollingHash:
         return mix((self.sums[end] - self.sums[start]) * self.back[start])
 
 
-def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """The runs of ``_piece_runs`` in data of any size, taken in pieces that overlap by one byte less than a string."""
     size = int(_PLACE) - length + 2
     parts = []
     for at in range(0, max(len(data) - length + 1, 1), size):
         end = min(at + size + length - 1, len(data))
-        text, start, n, anchor = _piece_runs(data[at:end], np.clip(offsets - at, 0, end - at), length)
-        parts.append((text, start + at, n, anchor))
+        text, start, n, place, anchor = _piece_runs(data[at:end], np.clip(offsets - at, 0, end - at), length)
+        parts.append((text, start + at, n, place + at, anchor))
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
-def _piece_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _piece_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings of ``length`` bytes with a common anchor.
 
     A string's anchor is the part of 24 bytes with the smallest hash, so
     equal strings have it at the same place in them, wherever they stand.
-    Returns each run's text number, first start, number of strings and anchor hash.
+    Returns each run's text number, first start, number of strings, and its anchor's place and hash.
     Places take 24 bits, so ``data`` may have at most 16 MiB.
     """
     grams = RollingHash(data, 0).of(np.arange(len(data) - ANCHOR + 1), np.arange(ANCHOR, len(data) + 1))
@@ -68,12 +68,39 @@ def _piece_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     inside = np.flatnonzero(np.arange(len(least)) + length <= offsets[text + 1])
     anchor, text = (least[inside] & _PLACE).astype(np.int64), text[inside]
     new = np.flatnonzero(np.diff(anchor, prepend=-1) != 0) if len(anchor) else np.zeros(0, np.int64)
-    return text[new], inside[new], np.diff(np.r_[new, len(anchor)]), grams[anchor[new]]
+    return text[new], inside[new], np.diff(np.r_[new, len(anchor)]), anchor[new], grams[anchor[new]]
 
 
-def _at(doc: str, start: str) -> Column:
-    """A place in the corpus as one number that orders by document, then by start."""
-    return F.col(doc).cast("decimal(20,0)") * F.lit(2**32).cast("decimal(11,0)") + F.col(start)
+def _sides(length: int) -> list[tuple[int, int]]:
+    """Bytes before and after an anchor that are compared ahead of whole strings: two thirds and one third of the rest, on either side."""
+    third = (length - ANCHOR) // 3
+    return [(2 * third, 0), (third, 0), (0, third), (0, 2 * third)]
+
+
+def side_hashes(data: np.ndarray, offsets: np.ndarray, text: np.ndarray, place: np.ndarray, length: int) -> np.ndarray:
+    """What surrounds each anchor, as four hashes of 16 bits in one number."""
+    hashes, packed = RollingHash(data, 1), np.zeros(len(place), np.uint64)
+    for before, after in _sides(length):
+        found = hashes.of(np.maximum(place - before, offsets[text]), np.minimum(place + ANCHOR + after, offsets[text + 1]))
+        packed = packed << np.uint64(16) | found >> np.uint64(48)
+    return packed
+
+
+def likely_starts(run: dict, length: int) -> np.ndarray:
+    """Starts in a run of the strings whose anchor has the same surroundings elsewhere.
+
+    ``run`` has ``start``, ``n``, ``place`` of the anchor, and in ``met`` for
+    each of the four sides whether it does.
+    """
+    starts = np.arange(run["start"], run["start"] + run["n"])
+    before = run["place"] - starts
+    needed = np.array([[before >= b, length - ANCHOR - before >= a] for b, a in _sides(length)]).all(axis=1)
+    return starts[(~needed | np.array(run["met"])[:, None]).all(axis=0)]
+
+
+#: What tells two texts apart, also under one id, and a place in the corpus that orders by id, then text, then start.
+_KEY = ["doc_id", "tag"]
+_AT = "CAST(doc_id AS DECIMAL(20,0)) * 4611686018427387904BD + CAST(tag AS DECIMAL(10,0)) * 2147483648BD + start"
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -86,39 +113,44 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Neighbouring strings with one anchor form a run.  A run whose whole
     content stands earlier is dropped at once.  Only where an anchor has
     different surroundings, the first run of each content is compared string
-    by string.  Every step groups by a 128-bit hash of the content with
-    partial sums before the shuffle, so a passage that stands in a large
-    part of all documents is no single task's work.
+    by string, and of its strings only those of which a good part beside the
+    anchor occurs twice.  Every step groups by hashes of the content with
+    partial sums before the shuffle.
 
     Returns per input row ``doc_id, n_bytes``, ``spans`` (removed byte
     ranges, end exclusive) and ``kept`` (the remaining bytes).  A null text
-    is empty; rows with a null id, and rows that repeat an id, are left whole
-    where only they repeat each other.  An empty table gives no rows.
+    is empty.  Rows with a null id are left whole, and so are rows that repeat
+    an id and its text where only they repeat each other; different texts
+    under one id are documents of their own, in a fixed order.  An empty
+    table gives no rows.
     """
     plain = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    plain = plain.withColumn("tag", F.xxhash64("text").bitwiseAND(F.lit(2**31 - 1)))
     runs = plain.filter(F.octet_length("text") >= length).dropna().mapInArrow(
-        _runs(length), "doc_id bigint, start bigint, n bigint, anchor bigint, content bigint"
-    ).withColumn("at", _at("doc_id", "start"))
-
-    anchors = runs.groupBy("anchor").agg(
-        F.min("content").alias("low"), F.max("content").alias("high"), F.min("at").alias("first"), F.max("at").alias("last")
-    ).filter("first < last").select("anchor", (F.col("low") < F.col("high")).alias("mixed"))
-    shared = stored(runs.join(anchors, "anchor"), "shared-runs")
-    firsts = shared.groupBy("anchor", "content").agg(F.min("at").alias("first"))
-    judged = stored(shared.join(firsts, ["anchor", "content"]), "judged-runs")
-    whole = judged.filter("at > first").select("doc_id", "start", "n")
-
-    wanted = judged.filter("at = first AND mixed").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    strings = plain.join(wanted, "doc_id").mapInArrow(
-        _strings(length), "doc_id bigint, start bigint, one bigint, two bigint"
-    ).withColumn("at", _at("doc_id", "start"))
-    strings = stored(strings, "strings")
-    repeated = strings.groupBy("one", "two").agg(F.min("at").alias("first"), F.max("at").alias("last")).filter("first < last")
-    single = strings.join(repeated.select("one", "two", "first"), ["one", "two"]).filter("at > first")
-
-    found = whole.union(single.select("doc_id", "start", F.lit(1).cast("bigint")))
-    ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    return plain.join(ranges, "doc_id", "left").mapInArrow(
+        _runs(length), "doc_id bigint, tag bigint, start bigint, n bigint, place bigint, anchor bigint, content bigint, sides bigint")
+    at = F.expr(_AT)
+
+    often = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs")).filter("runs > 1").select("anchor")
+    shared = stored(runs.join(often, "anchor"), "shared-runs")
+    firsts = shared.groupBy("anchor", "content").agg(F.min(at).alias("first"))
+    judged = shared.join(firsts, ["anchor", "content"])
+    whole = judged.filter(at > F.col("first")).select(*_KEY, "start", "n")
+
+    mixed = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).filter("contents > 1").select("anchor")
+    open_runs = judged.filter(at == F.col("first")).drop("first").join(mixed, "anchor").dropDuplicates(["anchor", "content"])
+    side = F.explode(F.array(*[F.struct(F.lit(i).alias("side"), F.shiftrightunsigned("sides", 48 - 16 * i).bitwiseAND(F.lit(65535)).alias("hash")) for i in range(4)]))
+    open_runs = stored(open_runs, "open-runs")
+    sides = open_runs.select("anchor", side.alias("s")).groupBy("anchor", "s").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").drop("times")
+    met = open_runs.select("anchor", *_KEY, "start", "n", "place", side.alias("s")).join(sides, ["anchor", "s"])
+    met = met.groupBy(*_KEY, "start", "n", "place").agg(*[F.max(F.col("s.side") == i).alias(f"met{i}") for i in range(4)])
+    wanted = met.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "n", "place", F.array(*[f"met{i}" for i in range(4)]).alias("met"))).alias("runs"))
+    strings = stored(plain.join(wanted, _KEY).mapInArrow(_strings(length), "doc_id bigint, tag bigint, start bigint, one bigint, two bigint"), "strings")
+    repeated = strings.groupBy("one", "two").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("times")).filter("times > 1").drop("times")
+    single = strings.join(repeated, ["one", "two"]).filter(at > F.col("first"))
+
+    found = whole.union(single.select(*_KEY, "start", F.lit(1).cast("bigint")))
+    ranges = found.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    return plain.join(ranges, _KEY, "left").mapInArrow(
         _removal(length), "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
     )
 
@@ -127,12 +159,13 @@ def _runs(length: int):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, "text", 1 << 20):
             data, offsets = text_bytes(batch.column("text"))
-            text, start, n, anchor = anchored_runs(data, offsets, length)
+            text, start, n, place, anchor = anchored_runs(data, offsets, length)
             content = RollingHash(data, 1).of(start, start + n + length - 1)
-            docs = batch.column("doc_id").to_numpy()[text]
+            sides = side_hashes(data, offsets, text, place, length)
+            keys = [batch.column(k).to_numpy()[text] for k in _KEY]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (docs, start - offsets[text], n, anchor.view(np.int64), content.view(np.int64))],
-                ["doc_id", "start", "n", "anchor", "content"],
+                [pa.array(x) for x in (*keys, start - offsets[text], n, place - offsets[text], *(h.view(np.int64) for h in (anchor, content, sides)))],
+                [*_KEY, "start", "n", "place", "anchor", "content", "sides"],
             )
 
     return runs
@@ -148,13 +181,13 @@ def _strings(length: int):
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, "text", 1 << 20):
             data, offsets = text_bytes(batch.column("text"))
-            starts = [_expanded(r) for r in batch.column("runs").to_pylist()]
+            starts = [np.concatenate([likely_starts(run, length) for run in runs]) for runs in batch.column("runs").to_pylist()]
             text = np.repeat(np.arange(len(starts)), [len(s) for s in starts])
             start = np.concatenate(starts)
             place = start + offsets[text]
             hashes = [RollingHash(data, i).of(place, place + length).view(np.int64) for i in (0, 1)]
-            docs = batch.column("doc_id").to_numpy()[text]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (docs, start, *hashes)], ["doc_id", "start", "one", "two"])
+            keys = [batch.column(k).to_numpy()[text] for k in _KEY]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*keys, start, *hashes)], [*_KEY, "start", "one", "two"])
 
     return strings
 

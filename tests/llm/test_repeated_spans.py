@@ -41,8 +41,8 @@ def test_equal_strings_have_equal_anchors_beyond_16_mib():
     data = np.random.default_rng(2).integers(97, 123, (1 << 24) + 5000, dtype=np.uint8)
     for at in ((1 << 24) - 300, (1 << 24) + 2000):
         part = data[at : at + 600]
-        _, start, n, anchor = anchored_runs(data, np.array([0, len(data)]), 100)
-        _, own_start, own_n, own_anchor = anchored_runs(part, np.array([0, len(part)]), 100)
+        _, start, n, _, anchor = anchored_runs(data, np.array([0, len(data)]), 100)
+        _, own_start, own_n, _, own_anchor = anchored_runs(part, np.array([0, len(part)]), 100)
         assert n.sum() == len(data) - 99 and (start[1:] == start[:-1] + n[:-1]).all()
         whole = anchor[np.searchsorted(start, np.arange(at, at + 501), side="right") - 1]
         assert (whole == np.repeat(own_anchor, own_n)).all()
@@ -54,3 +54,13 @@ def test_odd_rows(spark):
     got = remove_repeats(spark.createDataFrame([(None, text), (1, text), (1, text), (2, text), (3, None)], schema)).collect()
     assert sorted((r.doc_id or 0, len(r.kept)) for r in got) == [(0, len(text)), (1, len(text)), (1, len(text)), (2, 0), (3, 0)]
     assert remove_repeats(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_different_texts_under_one_id(spark):
+    passage = "".join(chr(97 + i * i % 26) + str(i) for i in range(60))
+    rows = [(1, passage), (1, "another text " + passage), (1, "x" * 30), (2, passage), (2, passage)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(got) == 5
+    kept = sorted((r.doc_id, len(r.kept)) for r in got)
+    whole = len(passage)
+    assert kept in ([(1, 13), (1, 30), (1, whole), (2, 0), (2, 0)], [(1, 0), (1, 30), (1, whole + 13), (2, 0), (2, 0)])
