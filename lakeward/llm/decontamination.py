@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -116,11 +115,6 @@ class SuffixAutomaton:
                             yield at - size, at, items
 
 
-@lru_cache(maxsize=1)
-def _automaton(items: tuple[tuple[str, bytes], ...], window: int) -> SuffixAutomaton:
-    return SuffixAutomaton(items, window)
-
-
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Spans in order, those that touch or overlap joined."""
     out: list[tuple[int, int]] = []
@@ -185,7 +179,7 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
 
 def _scan(texts, window: int, last: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(texts.value, window)
+        automaton = SuffixAutomaton(texts.value, window)  # its memory ends with the task
         for batch in text_blocks(batches, "text"):
             counts, spans, items, out = [], [], [], []
             before = zip(batch.column("spans").to_pylist(), batch.column("items").to_pylist())

@@ -28,6 +28,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = BLO
         edges = np.flatnonzero(np.diff(block)) + 1
         for start, end in zip(np.r_[0, edges], np.r_[edges, batch.num_rows]):
             yield batch.slice(int(start), int(end - start))
+    pa.default_memory_pool().release_unused()  # the worker may serve another task, with needs of its own
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,8 +17,10 @@ from tokenizers import Tokenizer
 from lakeward.llm.textblocks import content_cuts, text_blocks, text_bytes
 
 CHUNK_BYTES = 1024
+#: Bytes of text, and new pieces of it, that a task encodes at once.
+ENCODED_BYTES, ENCODED_PIECES = 1 << 20, 1 << 15
 #: Bounds of what a task remembers; beyond them it forgets all and goes on.
-WORDS_KEPT, CHUNKS_KEPT = 250_000, 8_000
+WORDS_KEPT, CHUNKS_KEPT = 250_000, 4_000
 
 #: Unicode white space.  The tokenizer never joins a character that is none with one that follows and is.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -45,9 +47,11 @@ class ChunkEncoder:
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
         new = [p for p in pieces if p not in self.words]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        back = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        self.words.update(zip(new, zip((",".join(map(str, i)) for i in ids), back)))
+        for at in range(0, len(new), ENCODED_PIECES):  # an encoding takes far more memory than its ids
+            some = new[at : at + ENCODED_PIECES]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            back = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+            self.words.update(zip(some, zip((",".join(map(str, i)) for i in ids), back)))
 
     def _coded(self, pieces: list[str]) -> tuple[str, str]:
         known = [self.words[p] for p in pieces]
@@ -119,7 +123,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(tokenizer.value)  # its memory ends with the task
-        for batch in text_blocks(batches, "text"):
+        for batch in text_blocks(batches, "text", ENCODED_BYTES):
             ids, decoded = zip(*encoder.encode(chunk_texts(batch.column("text"))))
             counts = [i.count(",") + 1 if i else 0 for i in ids]
             yield pa.RecordBatch.from_arrays(
