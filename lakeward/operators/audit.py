@@ -149,14 +149,14 @@ def firing(sums: DataFrame) -> DataFrame:
     return sums.filter(fires).select("rule", "user_id", "window_start", "window_end", "value")
 
 
-def alert_events(audit: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+def alert_events(audit: DataFrame, columns: tuple[str, ...] = (), read: tuple[str, ...] | list[str] = (*EXPORT_OPERATIONS, "ShareItem")) -> DataFrame:
     """Distinct events with the facts that alerts need and any further ``columns``.
 
     Of differing copies the earliest arrival counts, then the smallest time,
-    operation, user and payload.  Payloads only travel for operations whose
-    alerts read them; for others they can't change a result.
+    operation, user and payload.  Payloads only travel for the operations in
+    ``read``, those whose payload can change a result.
     """
-    telling = F.when(F.col("operation").isin([*EXPORT_OPERATIONS, "ShareItem"]), F.col("payload"))
+    telling = F.when(F.col("operation").isin(list(read)), F.col("payload"))
     facts = alert_facts(audit.withColumn("telling", telling))
     order = ("content_created_at", "creation_time", "operation", "user_id", "telling", *columns)
     return distinct_events(facts, ["user_id", "creation_time", "operation", "exported", "shared_domain", *columns], order)

@@ -161,6 +161,15 @@ def policy_counts(policies: DataFrame) -> DataFrame:
     return rolled.filter(F.col("g") < 3).select("account_id", "policy_type", F.col("count").cast("bigint").alias("count"))
 
 
+def governed_assets(products: DataFrame, terms: DataFrame) -> DataFrame:
+    """Distinct ``account_id, asset_id`` of all assets in a data product or under a glossary term."""
+    return (
+        products.select("account_id", F.explode("asset_ids").alias("asset_id"))
+        .unionByName(terms.select("account_id", F.explode("entity_guids").alias("asset_id")))
+        .filter(F.col("asset_id").isNotNull()).distinct()
+    )
+
+
 def governed_asset_estimate(accounts: DataFrame, products: DataFrame, terms: DataFrame) -> DataFrame:
     """Estimated governed assets with the overlap guess, priced, beside the exact count.
 

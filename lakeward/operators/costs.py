@@ -246,3 +246,12 @@ def domain_chargeback(billing: DataFrame, assets: DataFrame, audit: DataFrame) -
     return bills.join(use.join(totals, ["account_id", "month"]), ["account_id", "month"], "left").select(
         "month", "account_id", "currency", "domain", F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
         share.alias("share"), (share * F.col("bill")).alias("cost"))
+
+
+def unneeded_assets(governed: DataFrame, needed: DataFrame, last_uses: DataFrame) -> DataFrame:
+    """Governed assets outside ``needed``, with their last use and what each account saves a month without them."""
+    idle = governed.join(needed, "asset_id", "left_anti")
+    monthly = F.count(F.lit(1)) * F.lit(GOVERNED_ASSET_DAILY_PRICE) * F.lit(DAYS_PER_MONTH)
+    savings = idle.groupBy("account_id").agg(round_half_up(monthly, 2).alias("account_saving")).withColumnRenamed("account_id", "account")
+    return idle.join(last_uses, "asset_id", "left").join(savings, F.col("account_id").eqNullSafe(F.col("account"))).select(
+        "account_id", "asset_id", "last_used", "account_saving")

@@ -150,3 +150,9 @@ def health_dimensions(summaries: DataFrame) -> DataFrame:
     return last.select(
         "account_id", "page_no", "item_pos", "dimension", "d.score", "d.asset_count", "d.total_assets", "d.average_score"
     )
+
+
+def last_uses(audit: DataFrame, before: dt.datetime) -> DataFrame:
+    """Latest successful use of each item before a time: ``asset_id, last_used``."""
+    done = audit.filter((F.col("result_status") == "Succeeded") & F.col("item_id").isNotNull() & (F.col("creation_time") < F.lit(before)))
+    return done.groupBy(F.col("item_id").alias("asset_id")).agg(F.max("creation_time").alias("last_used"))

@@ -6,11 +6,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeward.operators import audit, quality
-from lakeward.session import read_table
+from lakeward.operators import audit, incidents, quality
+from lakeward.session import checkpoint_root, job_folder, read_table
+from lakeward.sources import snapshots
 
 WINDOW_END = dt.datetime(2024, 12, 15, tzinfo=dt.timezone.utc)
 LOOK_BACK_MINUTES = 600
+CONFIDENTIAL_LABEL = "Sensitivity.HighlyConfidential"
 SCANNED_COLUMNS = ["user_id", "client_ip", "item_id", "payload"]
 
 
@@ -56,3 +58,24 @@ def column_sensitive_types(spark: SparkSession, root: str) -> DataFrame:
 def column_profile_approx(spark: SparkSession, root: str) -> DataFrame:
     """Cheap profile of every audit-log column."""
     return quality.column_profile_approx(_audit(spark, root))
+
+
+def breach_incidents(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Bursts of failed sign-ins and of exports, merged into incidents and kept with their evidence.
+
+    ``<store>/incidents`` and ``<store>/evidence`` (the record ids behind each
+    incident) hold what all runs found, an incident once; without ``store``
+    they are new folders of this run.  Returns all incidents kept.
+    """
+    store = store or job_folder(spark, "breach_incidents")
+    checkpoint_root(spark)
+    events = incidents.rule_events(_audit(spark, root)).checkpoint()
+    evidence = incidents.incident_events(incidents.burst_incidents(events), events).checkpoint()
+    labels = read_table(spark, root, "asset_classifications").filter(f"classification = '{CONFIDENTIAL_LABEL}'")
+    number, known = snapshots.latest(spark, f"{store}/incidents")
+    found = incidents.summarise_incidents(evidence, labels)
+    kept = snapshots.write_next(incidents.replace_overlapping(known, found), f"{store}/incidents", number)
+    number, known = snapshots.latest(spark, f"{store}/evidence")
+    spans = evidence.select("rule", "user_id", "started_at", "ended_at", "record_id")
+    snapshots.write_next(incidents.replace_overlapping(known, spans), f"{store}/evidence", number)
+    return kept

@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.operators import catalog, costs, scans, usage
+from lakeward.operators import catalog, costs, lineage, scans, usage
 from lakeward.plans.usage import PERIOD_DAYS, REFERENCE_TIME
-from lakeward.session import job_folder, read_table
+from lakeward.session import checkpoint_root, job_folder, read_table
 from lakeward.sources import billing, exports
 
 REFERENCE_DATE = dt.date(2025, 1, 1)
@@ -144,3 +144,14 @@ def domain_chargeback(spark: SparkSession, root: str) -> DataFrame:
     """Monthly bills charged to data domains by use."""
     return costs.domain_chargeback(
         read_table(spark, root, "billing_rows"), read_table(spark, root, "catalog_assets"), read_table(spark, root, "audit_records"))
+
+
+def degovern_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Governed assets that nobody used in the last 30 days, neither directly nor through data derived from them."""
+    ex = read_table(spark, root, "api_exports")
+    checkpoint_root(spark)
+    last_uses = usage.last_uses(read_table(spark, root, "audit_records"), REFERENCE_TIME).checkpoint()
+    used = last_uses.filter(F.col("last_used") >= F.lit(REFERENCE_TIME - dt.timedelta(days=PERIOD_DAYS))).select("asset_id")
+    upstream = read_table(spark, root, "lineage_edges").select(F.col("dst_guid").alias("src_guid"), F.col("src_guid").alias("dst_guid"))
+    needed = used.unionByName(lineage.reached(used, upstream))
+    return costs.unneeded_assets(catalog.governed_assets(exports.data_products(ex), exports.glossary_terms(ex)), needed, last_uses)

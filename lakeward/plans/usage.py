@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeward.operators import usage
-from lakeward.session import read_table
-from lakeward.sources import exports
+from lakeward.operators import star, usage
+from lakeward.session import job_folder, read_table
+from lakeward.sources import exports, snapshots
 
 REFERENCE_TIME = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 PERIOD_DAYS = 30
@@ -57,3 +57,27 @@ def recent_profile_runs(spark: SparkSession, root: str) -> DataFrame:
 def health_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Supplied data-health summaries, one row per dimension."""
     return usage.health_dimensions(exports.health_summaries(read_table(spark, root, "api_exports")))
+
+
+def usage_star_schema(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Refine audit and catalog data from raw copies into a star schema at ``store`` and report daily usage from it.
+
+    ``bronze`` holds each load as it came, ``silver`` the distinct rows of
+    all loads, ``gold`` the fact and its dimensions.  Loading the same rows
+    again adds none.  Without ``store`` the tables are new folders of this run.
+    """
+    store = store or job_folder(spark, "usage_star")
+
+    def write(rows: DataFrame, table: str) -> DataFrame:
+        return snapshots.write_next(rows, f"{store}/{table}", snapshots.latest(spark, f"{store}/{table}")[0])
+
+    silver = {}
+    for name in ("audit_records", "catalog_assets", "catalog_accounts"):
+        bronze = write(read_table(spark, root, name), f"bronze/{name}")
+        _, known = snapshots.latest(spark, f"{store}/silver/{name}")
+        silver[name] = write((bronze if known is None else known.unionByName(bronze)).distinct(), f"silver/{name}")
+    fact = write(star.usage_fact(silver["audit_records"]), "gold/usage")
+    items = write(star.item_dimension(silver["catalog_assets"]), "gold/items")
+    accounts = write(star.account_dimension(silver["catalog_accounts"]), "gold/accounts")
+    write(star.date_dimension(fact), "gold/dates")
+    return star.daily_usage(fact, items, accounts)

@@ -118,3 +118,19 @@ def test_duration_states(spark):
     )
     got = {r.run_id: (r.duration_state, r.duration_us) for r in scans.scan_durations(runs).collect()}
     assert got == {"1": ("ok", 876_544), "2": ("missing", None), "3": ("invalid", None), "4": ("ok", 2 * 3600 * 1_000_000 - 86_400_000_000 + 0)}
+
+
+def test_assets_upstream_of_a_used_one_are_needed(spark):
+    """A cycle a-b-c leads to the used d; e and f are idle in two accounts, f twice under one product."""
+    from lakeward.operators.catalog import governed_assets
+    from lakeward.operators.costs import unneeded_assets
+    from lakeward.operators.lineage import reached
+
+    products = spark.createDataFrame([("p", ["a", "b", "e", None]), ("q", ["f", "f"]), ("q", None)], "account_id string, asset_ids array<string>")
+    terms = spark.createDataFrame([("p", ["c", "d"]), ("q", ["e"])], "account_id string, entity_guids array<string>")
+    upstream = spark.createDataFrame([("b", "a"), ("c", "b"), ("a", "c"), ("d", "c"), ("f", "d")], "src_guid string, dst_guid string")
+    uses = spark.createDataFrame([("d", 9), ("e", 2)], "asset_id string, last_used int")
+    used = uses.filter("last_used > 5").select("asset_id")
+    idle = unneeded_assets(governed_assets(products, terms), used.unionByName(reached(used, upstream)), uses).collect()
+    assert {(r.account_id, r.asset_id, r.last_used, str(r.account_saving)) for r in idle} == {
+        ("p", "e", 2, "0.50"), ("q", "e", 2, "0.99"), ("q", "f", None, "0.99")}

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from lakeward.plans import catalog, costs, labelling
+from lakeward.plans import catalog, costs, labelling, usage
 
 
 @pytest.mark.parametrize("job", [catalog.asset_snapshot_merge, catalog.classification_store_merge, costs.billing_load])
@@ -25,3 +25,15 @@ def test_labels_are_attached_once(spark, data_dir, scratch):
 def test_unreadable_pages_are_set_aside(spark, data_dir, scratch):
     catalog.export_items(spark, str(data_dir / "odd"), f"{scratch}/bad")
     assert Path(scratch, "bad").is_dir() and spark.read.parquet(f"{scratch}/bad").count() > 0
+
+
+def test_star_schema_keeps_every_event_and_a_rerun_adds_no_row(spark, data_dir, scratch):
+    root, store = str(data_dir / "odd"), f"{scratch}/star"
+    runs = [sorted(map(str, usage.usage_star_schema(spark, root, store).collect())) for _ in range(2)]
+    assert runs[0] == runs[1]
+    tables = ["silver/audit_records", "silver/catalog_assets", "gold/usage", "gold/items", "gold/accounts", "gold/dates"]
+    for table in tables:
+        sizes = [spark.read.parquet(f"{store}/{table}/snapshot={n}").count() for n in (1, 2)]
+        assert sizes[0] == sizes[1] > 0, table
+    events = spark.read.parquet(f"{root}/audit_records.parquet").select("record_id").dropna().distinct()
+    assert events.join(spark.read.parquet(f"{store}/gold/usage/snapshot=2"), "record_id", "left_anti").count() == 0
