@@ -2,8 +2,10 @@
 
 Traversals are breadth-first frontier joins: each round joins only the
 newest frontier to the edges, drops pairs already visited (so cycles and
-diamonds end), and checkpoints the frontier to the shared checkpoint folder
-to keep the plan short and recoverable.
+diamonds end), and checkpoints the frontier and all that was visited to the
+shared checkpoint folder to keep the plan short and recoverable.  Results are
+read from the visited pairs as one table: a union of all rounds would repeat
+every later join for each of them, inside the same tasks.
 """
 
 from __future__ import annotations
@@ -38,9 +40,8 @@ def reachable(seeds: DataFrame, edges: DataFrame, max_depth: int | None = None,
     step = edges.select(
         F.col("dst" if backward else "src").alias("asset_id"), F.col("src" if backward else "dst").alias("next")
     )
-    visited = seeds.select("seed", F.col("seed").alias("asset_id")).distinct().checkpoint()
+    visited = seeds.select("seed", F.col("seed").alias("asset_id")).distinct().withColumn("depth", F.lit(0)).checkpoint()
     frontier = visited
-    found: list[DataFrame] = []
     depth = 0
     while max_depth is None or depth < max_depth:
         depth += 1
@@ -49,19 +50,14 @@ def reachable(seeds: DataFrame, edges: DataFrame, max_depth: int | None = None,
             .select("seed", F.col("next").alias("asset_id"))
             .distinct()
             .join(visited, ["seed", "asset_id"], "left_anti")
+            .withColumn("depth", F.lit(depth))
             .checkpoint()
         )
         if nxt.isEmpty():
             break
-        found.append(nxt.withColumn("depth", F.lit(depth)))
         visited = visited.unionByName(nxt).checkpoint()
         frontier = nxt
-    if not found:
-        return seeds.sparkSession.createDataFrame([], "seed string, asset_id string, depth int")
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+    return visited.filter("depth > 0")
 
 
 def reached(seeds: DataFrame, edges: DataFrame) -> DataFrame:
@@ -125,9 +121,8 @@ def propagate_labels(classifications: DataFrame, edges: DataFrame, prefix: str =
         classifications.filter(F.col("propagate") & F.col("classification").startswith(prefix))
         .select(F.col("classification").alias("label"), "asset_id").distinct()
     )
-    visited = origins.select("label", "asset_id").checkpoint()
-    frontier = origins.select("label", "asset_id", F.col("asset_id").alias("origin"))
-    found: list[DataFrame] = []
+    visited = origins.select("label", "asset_id", F.col("asset_id").alias("origin"), F.lit(0).alias("depth")).checkpoint()
+    frontier = visited
     depth = 0
     while True:
         depth += 1
@@ -135,17 +130,12 @@ def propagate_labels(classifications: DataFrame, edges: DataFrame, prefix: str =
             frontier.join(e.withColumnRenamed("src", "asset_id"), "asset_id")
             .groupBy("label", F.col("dst").alias("asset_id")).agg(F.min("origin").alias("origin"))
             .join(visited, ["label", "asset_id"], "left_anti")
+            .withColumn("depth", F.lit(depth))
             .checkpoint()
         )
         if nxt.isEmpty():
             break
-        found.append(nxt.withColumn("depth", F.lit(depth)))
-        visited = visited.unionByName(nxt.select("label", "asset_id")).checkpoint()
+        visited = visited.unionByName(nxt).checkpoint()
         frontier = nxt
-    if not found:
-        return spark.createDataFrame([], "asset_id string, label string, origin string, depth int")
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
     carriers = classifications.select("asset_id", F.col("classification").alias("label")).distinct()
-    return out.join(carriers, ["asset_id", "label"], "left_anti").select("asset_id", "label", "origin", "depth")
+    return visited.filter("depth > 0").join(carriers, ["asset_id", "label"], "left_anti").select("asset_id", "label", "origin", "depth")

@@ -70,6 +70,17 @@ def test_propagation_matches_bfs(spark):
     assert got == want
 
 
+def _chain(spark, length):
+    return spark.createDataFrame([(f"n{i}", f"n{i + 1}") for i in range(length)], "src_guid string, dst_guid string")
+
+
+def test_long_lineage_is_joined_once_and_not_once_per_hop(spark):
+    labels = spark.createDataFrame([("n0", "Sensitivity.Public", True)], "asset_id string, classification string, propagate boolean")
+    inherited = lineage.propagate_labels(labels, _chain(spark, 7))
+    assert sorted(r.depth for r in inherited.collect()) == list(range(1, 8))
+    assert inherited._jdf.queryExecution().optimizedPlan().toString().count("Join LeftAnti") == 1
+
+
 def test_roles_inherit_down_the_tree(spark):
     cols = spark.createDataFrame(
         [("a", "root", None), ("a", "mid", "root"), ("a", "leaf", "mid"), ("a", "c1", "c2"), ("a", "c2", "c1")],
