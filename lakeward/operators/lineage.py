@@ -77,7 +77,7 @@ def reached(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         frontier = nxt.checkpoint()
         if found is not None and frontier.isEmpty():
             return found
-        found = frontier if found is None else found.unionByName(frontier)
+        found = frontier if found is None else found.unionByName(frontier).checkpoint()
 
 
 def sensitive_assets(labels: DataFrame, edges: DataFrame) -> DataFrame:

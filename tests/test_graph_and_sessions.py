@@ -81,6 +81,12 @@ def test_long_lineage_is_joined_once_and_not_once_per_hop(spark):
     assert inherited._jdf.queryExecution().optimizedPlan().toString().count("Join LeftAnti") == 1
 
 
+def test_assets_reached_over_many_hops_are_one_table(spark):
+    found = lineage.reached(spark.createDataFrame([("n0",)], "asset_id string"), _chain(spark, 7))
+    assert sorted(r.asset_id for r in found.collect()) == [f"n{i}" for i in range(1, 8)]
+    assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_roles_inherit_down_the_tree(spark):
     cols = spark.createDataFrame(
         [("a", "root", None), ("a", "mid", "root"), ("a", "leaf", "mid"), ("a", "c1", "c2"), ("a", "c2", "c1")],
