@@ -93,26 +93,33 @@ def cost_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return costs.recommendations(i.accounts, i.capacity, i.history, i.runs, i.custom_rules, i.governed, i.profile_costs)
 
 
+def _section(df: DataFrame, name: str) -> DataFrame:
+    """Each account's row as one column, checkpointed."""
+    return df.select("account_id", F.struct(*[c for c in df.columns if c != "account_id"]).alias(name)).checkpoint()
+
+
+def _sections(df: DataFrame, name: str, order: list[str]) -> DataFrame:
+    """Each account's rows as one ordered list, checkpointed."""
+    cols = [c for c in df.columns if c not in ("account_id", *order)]
+    return df.groupBy("account_id").agg(F.sort_array(F.collect_list(F.struct(*order, *cols))).alias(name)).checkpoint()
+
+
 def cost_report(spark: SparkSession, root: str) -> DataFrame:
     """One nested report per account, written as JSON and read back.
 
     Sections: prices, capacity, storage, estimates, estimate beside actual,
     drivers, advice and source summaries.  A missing section is null;
-    row-level detail stays in its own tables.
+    row-level detail stays in its own tables.  What several sections share
+    and each finished section is checkpointed, so no task holds the sorts and
+    aggregates of more than one of them.
     """
+    checkpoint_root(spark)
     i = _Inputs(spark, root)
-    est = i.estimates()
-
-    def nest(df: DataFrame, name: str, order: list[str]) -> DataFrame:
-        cols = [c for c in df.columns if c != "account_id"]
-        return df.groupBy("account_id").agg(
-            F.sort_array(F.collect_list(F.struct(*order, *[c for c in cols if c not in order]))).alias(name)
-        )
-
-    def one(df: DataFrame, name: str) -> DataFrame:
-        return df.select("account_id", F.struct(*[c for c in df.columns if c != "account_id"]).alias(name))
+    for shared in ("capacity", "governed", "profile_costs", "meters", "projection"):
+        setattr(i, shared, getattr(i, shared).checkpoint())
+    est = i.estimates().checkpoint()
 
-    summary = one(
+    summary = _section(
         scans.ruleset_stats(i.accounts, i.rulesets, i.custom_rules).join(
             i.runs.groupBy("account_id").agg(F.count_distinct("run_id").alias("scan_runs")), "account_id", "left"
         ), "sources",
@@ -125,13 +132,13 @@ def cost_report(spark: SparkSession, root: str) -> DataFrame:
             F.to_json(F.create_map(*[F.lit(x) for kv in usage.PLAN_RATES.items() for x in (kv[0], str(kv[1]))])).alias("quality_unit"),
             F.lit(costs.DEFAULT_CURRENCY).alias("currency"),
         ))
-        .join(one(i.capacity, "capacity"), "account_id", "left")
-        .join(one(i.storage, "storage"), "account_id", "left")
-        .join(one(i.governed, "governed_assets"), "account_id", "left")
-        .join(nest(est, "estimates", ["ordinal"]), "account_id", "left")
-        .join(one(costs.estimate_vs_actual(i.accounts, est, i.meters, i.projection), "totals"), "account_id", "left")
-        .join(nest(costs.top_cost_drivers(est, i.meters), "drivers", ["rank"]), "account_id", "left")
-        .join(nest(costs.recommendations(i.accounts, i.capacity, i.history, i.runs, i.custom_rules, i.governed,
+        .join(_section(i.capacity, "capacity"), "account_id", "left")
+        .join(_section(i.storage, "storage"), "account_id", "left")
+        .join(_section(i.governed, "governed_assets"), "account_id", "left")
+        .join(_sections(est, "estimates", ["ordinal"]), "account_id", "left")
+        .join(_section(costs.estimate_vs_actual(i.accounts, est, i.meters, i.projection), "totals"), "account_id", "left")
+        .join(_sections(costs.top_cost_drivers(est, i.meters), "drivers", ["rank"]), "account_id", "left")
+        .join(_sections(costs.recommendations(i.accounts, i.capacity, i.history, i.runs, i.custom_rules, i.governed,
                                          i.profile_costs), "advice", ["ordinal"]), "account_id", "left")
         .join(summary, "account_id", "left")
     )

@@ -134,3 +134,13 @@ def test_assets_upstream_of_a_used_one_are_needed(spark):
     idle = unneeded_assets(governed_assets(products, terms), used.unionByName(reached(used, upstream)), uses).collect()
     assert {(r.account_id, r.asset_id, r.last_used, str(r.account_saving)) for r in idle} == {
         ("p", "e", 2, "0.50"), ("q", "e", 2, "0.99"), ("q", "f", None, "0.99")}
+
+
+def test_report_sections_are_finished_before_they_are_joined(spark):
+    from lakeward.plans.costs import _section, _sections
+
+    rows = spark.createDataFrame([("a", 2, "y"), ("a", 1, "x"), ("b", 1, "z")], "account_id string, rank int, driver string")
+    several, one = _sections(rows, "drivers", ["rank"]), _section(rows.filter("account_id = 'b'").distinct(), "top")
+    assert {r.account_id: [tuple(d) for d in r.drivers] for r in several.collect()} == {"a": [(1, "x"), (2, "y")], "b": [(1, "z")]}
+    assert [(r.account_id, tuple(r.top)) for r in one.collect()] == [("b", (1, "z"))]
+    assert not any("Aggregate" in part._jdf.queryExecution().optimizedPlan().toString() for part in (several, one))
