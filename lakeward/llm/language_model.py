@@ -26,11 +26,12 @@ SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 #: Decisions after which a text's own weights are refined, and by how much.
 REFINE_EVERY, REFINE_RATE = 2048, 0.02
-#: Bytes of training text that the gated weights are fitted on, and characters taken from one text at most.
-WEIGHT_BYTES, PASSAGE = 300_000, 5_000
+#: Weight of every predictor before the gated weights are fitted, and the Newton steps that fit them, each over all training texts.
+FIRST_WEIGHT, WEIGHT_STEPS = 0.3, 1
 #: Words whose counts every task holds; the counts of others are joined.
 FREQUENT_WORDS = 100_000
 END = 256
+GATES = END // 16 + 1
 _PART = 4096
 #: Bytes that are turned into decisions at once, and bytes before them that still matter.
 WINDOW, CONTEXT = 1 << 16, 32
@@ -206,42 +207,59 @@ def _log_sums(factors: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.add.reduceat(np.log(np.multiply.reduceat(factors, starts)), first)
 
 
-def fit_weights(column: pa.Array, book, counts: np.ndarray, rounds: int = 8) -> np.ndarray:
-    """Mixing weights of each gate, by Newton steps on texts whose own counts are taken off first."""
-    inputs, bits, gates = [], [], []
-    for i in range(len(column)):
-        found, parts = decisions(*text_bytes(column.slice(i, 1)), 0, True, book), []
-        for own, slots in zip(counts, found.slots):
-            cells, times = np.unique(slots * np.uint32(2) + found.bits, return_counts=True)
-            both = np.stack([own[slots * np.uint32(2)], own[slots * np.uint32(2) + np.uint32(1)]]).astype(float)
-            for bit in (0, 1):
-                at = np.searchsorted(cells, slots * np.uint32(2) + np.uint32(bit))
-                at = np.minimum(at, len(cells) - 1)
-                both[bit] -= np.where(cells[at] == slots * np.uint32(2) + np.uint32(bit), times[at], 0)
-            parts.append(logits(*np.maximum(both, 0)))
-        inputs.append(np.stack(parts, axis=1))
-        bits.append(found.bits)
-        gates.append(found.gates)
-    inputs, bits, gates = np.concatenate(inputs).astype(float), np.concatenate(bits), np.concatenate(gates)
-    weights = np.full((END // 16 + 1, PREDICTORS), 1 / PREDICTORS)
-    for gate in np.unique(gates):
-        x, y, w = inputs[gates == gate], bits[gates == gate], weights[gate].copy()
-        for _ in range(rounds):
-            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            slope = x.T @ (p - y) + 5 * (w - 1 / PREDICTORS)
-            w -= np.clip(np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 5 * np.eye(len(w)), slope), -0.5, 0.5)
-        weights[gate] = w
-    return weights.astype(np.float32)
+def evidence_of_others(counts: np.ndarray) -> np.ndarray:
+    """What a counter says about a decision that it has counted itself, by the decision's bit."""
+    zeros, ones = counts[::2], counts[1::2]
+    return np.stack([logits(np.maximum(zeros - 1, 0), ones), logits(zeros, np.maximum(ones - 1, 0))], axis=1).ravel()
+
+
+def _slopes(shared):
+    """Slope and curvature of the loss over a task's texts, by each gate's weights."""
+
+    def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        book, evidence, weights = shared.value
+        total = np.zeros((GATES, PREDICTORS, PREDICTORS + 1))
+        for batch in text_blocks(batches, "text", WINDOW):
+            for window in windows(batch.column("text")):
+                found = decisions(*window, book)
+                order = np.argsort(found.gates, kind="stable")
+                bits = found.bits[order]
+                inputs = np.stack([own[slots[order] * np.uint32(2) + bits] for own, slots in zip(evidence, found.slots)])
+                edges = np.r_[0, np.cumsum(np.bincount(found.gates, minlength=GATES))]
+                for gate in np.flatnonzero(np.diff(edges)):
+                    x, y = inputs[:, edges[gate] : edges[gate + 1]], bits[edges[gate] : edges[gate + 1]]
+                    p = 1 / (1 + np.exp(-(weights[gate] @ x)))
+                    total[gate, :, :PREDICTORS] += (x * (p * (1 - p))) @ x.T
+                    total[gate, :, PREDICTORS] += x @ (p - y.astype(np.float32))
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+    return slopes
+
+
+def fit_weights(texts: DataFrame, book, counts: np.ndarray) -> np.ndarray:
+    """Mixing weights of each gate, by Newton steps over all ``texts``; each decision is taken off its own counters first."""
+    weights = np.full((GATES, PREDICTORS), FIRST_WEIGHT, np.float32)
+    evidence = np.stack([evidence_of_others(c) for c in counts])
+    for _ in range(WEIGHT_STEPS):
+        shared = texts.sparkSession.sparkContext.broadcast((book, evidence, weights))
+        total = np.zeros((GATES, PREDICTORS, PREDICTORS + 1))
+        for r in texts.mapInArrow(_slopes(shared), "sums binary").collect():
+            total += np.frombuffer(r.sums).reshape(total.shape)
+        shared.unpersist()
+        pull = 5 * np.eye(PREDICTORS)
+        slope = total[:, :, PREDICTORS] + 5 * (weights - FIRST_WEIGHT)
+        steps = np.linalg.solve(total[:, :, :PREDICTORS] + pull, slope[:, :, None])[:, :, 0]
+        weights = (weights - np.clip(steps, -0.5, 0.5)).astype(np.float32)
+    return weights
 
 
 def fit_mixing(docs: DataFrame) -> MixingModel:
-    """Learn from whole texts (``doc_id, text``): counters from all of them, weights from passages of some, short or long.
+    """Learn from whole texts (``doc_id, text``): counters and then weights, both from all of them.
 
     Every task counts its texts into tables of fixed size; their parts are
     added up across tasks, so what is gathered follows the corpus while the
     model stays the same size.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     seen = texts.mapInArrow(_count_bytes, "symbol int, n bigint").groupBy("symbol").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(END + 1)
@@ -252,14 +270,7 @@ def fit_mixing(docs: DataFrame) -> MixingModel:
     for r in parts.mapInArrow(_add_parts, "part int, counts binary").collect():
         total[r.part * _PART : (r.part + 1) * _PART] = np.frombuffer(r.counts, np.float32)
     total = total.reshape(PREDICTORS, 2 * SLOTS)
-    start = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1).cast("int") + 1
-    few = docs.filter(F.octet_length("text") > 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(WEIGHT_BYTES // 100)
-    chosen, size = [], 0
-    for r in few.select(F.substring("text", start, F.lit(PASSAGE)).alias("text")).collect():
-        if size < WEIGHT_BYTES:
-            chosen.append(r.text)
-            size += len(r.text.encode())
-    weights = fit_weights(pa.array(chosen), book, total) if chosen else np.full((END // 16 + 1, PREDICTORS), 1 / PREDICTORS, np.float32)
+    weights = fit_weights(texts, book, total)
     return MixingModel(book, np.stack([logits(c[::2], c[1::2]) for c in total]), weights)
 
 

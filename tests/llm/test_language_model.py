@@ -75,6 +75,13 @@ def test_weights_are_learned_from_texts_of_any_length(spark, size):
     assert np.abs(weights - 1 / PREDICTORS).max() > 0.01
 
 
+def test_weights_are_learned_from_whole_texts(spark):
+    plain = " ".join(t for _, t in corpus(80))[:20_000]
+    weights = fit_mixing(spark.createDataFrame([(1, plain + "\U0001f600" * 100 + plain)], DOCS)).weights
+    emoji, unseen = weights[0xF0 >> 4], weights[0xD0 >> 4]
+    assert np.abs(emoji - unseen).max() > 0.01
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert score_texts(none, none).count() == 0
