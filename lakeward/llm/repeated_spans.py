@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.llm.shingles import mix
@@ -16,6 +17,8 @@ from lakeward.llm.textblocks import text_blocks, text_bytes
 LENGTH = 100
 #: Bytes of the anchor that each string is found by.
 ANCHOR = 24
+#: Groups of the strings around an anchor, by how many of their bytes stand before it.
+GROUPS = 4
 
 _BASES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _BYTES = np.random.default_rng(41).integers(1, 2**64, (2, 256), dtype=np.uint64)
@@ -71,36 +74,51 @@ def _piece_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     return text[new], inside[new], np.diff(np.r_[new, len(anchor)]), anchor[new], grams[anchor[new]]
 
 
-def _sides(length: int) -> list[tuple[int, int]]:
-    """Bytes before and after an anchor that are compared ahead of whole strings: two thirds and one third of the rest, on either side."""
-    third = (length - ANCHOR) // 3
-    return [(2 * third, 0), (third, 0), (0, third), (0, 2 * third)]
+def _edges(length: int) -> np.ndarray:
+    """Bytes before the anchor at which a string passes from one group to the next."""
+    return (length - ANCHOR) * np.arange(GROUPS + 1) // GROUPS
 
 
-def side_hashes(data: np.ndarray, offsets: np.ndarray, text: np.ndarray, place: np.ndarray, length: int) -> np.ndarray:
-    """What surrounds each anchor, as four hashes of 16 bits in one number."""
-    hashes, packed = RollingHash(data, 1), np.zeros(len(place), np.uint64)
-    for before, after in _sides(length):
-        found = hashes.of(np.maximum(place - before, offsets[text]), np.minimum(place + ANCHOR + after, offsets[text + 1]))
+def core_hashes(data: np.ndarray, offsets: np.ndarray, text: np.ndarray, place: np.ndarray, length: int) -> np.ndarray:
+    """What all strings of a group have in common around each anchor, as a hash of 16 bits for each group in one number."""
+    hashes, packed, edges = RollingHash(data, 1), np.zeros(len(place), np.uint64), _edges(length)
+    for before, most in zip(edges[:-1], edges[1:]):
+        found = hashes.of(np.maximum(place - before, offsets[text]), np.minimum(place + length - most, offsets[text + 1]))
         packed = packed << np.uint64(16) | found >> np.uint64(48)
     return packed
 
 
-def likely_starts(run: dict, length: int) -> np.ndarray:
-    """Starts in a run of the strings whose anchor has the same surroundings elsewhere.
+def likely_starts(start: np.ndarray, n: np.ndarray, place: np.ndarray, met: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The strings in some runs whose group's core stands elsewhere too: each one's run and start.
 
-    ``run`` has ``start``, ``n``, ``place`` of the anchor, and in ``met`` for
-    each of the four sides whether it does.
+    Bit ``i`` of a run's ``met`` says so of its group ``i``.
     """
-    starts = np.arange(run["start"], run["start"] + run["n"])
-    before = run["place"] - starts
-    needed = np.array([[before >= b, length - ANCHOR - before >= a] for b, a in _sides(length)]).all(axis=1)
-    return starts[(~needed | np.array(run["met"])[:, None]).all(axis=0)]
+    run = np.repeat(np.arange(len(n)), n)
+    starts = np.arange(len(run)) + (start - np.cumsum(n) + n)[run]
+    group = np.searchsorted(_edges(length)[1:-1], place[run] - starts, side="right")
+    likely = (met[run] >> group & 1).astype(bool)
+    return run[likely], starts[likely]
 
 
-#: What tells two texts apart, also under one id, and a place in the corpus that orders by id, then text, then start.
+def seen_before(content: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Whether the same content also has an earlier place, by document and then start."""
+    place = doc.astype(np.int64) << 32 | start
+    order = np.lexsort((place, content))
+    content, place = content[order], place[order]
+    first = np.flatnonzero(np.r_[True, content[1:] != content[:-1]][: len(content)])
+    seen = np.zeros(len(content), bool)
+    seen[order] = place > np.repeat(place[first], np.diff(np.r_[first, len(content)]))
+    return seen
+
+
+#: What tells two texts apart, also under one id.
 _KEY = ["doc_id", "tag"]
-_AT = "CAST(doc_id AS DECIMAL(20,0)) * 4611686018427387904BD + CAST(tag AS DECIMAL(10,0)) * 2147483648BD + start"
+
+
+def _ranks(batch: pa.RecordBatch) -> np.ndarray:
+    """The place of each text of a batch in the order of the corpus; only copies under one id share theirs."""
+    keys = np.stack([batch.column(k).to_numpy() for k in _KEY], axis=1)
+    return np.unique(keys, axis=0, return_inverse=True)[1].ravel()
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -113,9 +131,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Neighbouring strings with one anchor form a run.  A run whose whole
     content stands earlier is dropped at once.  Only where an anchor has
     different surroundings, the first run of each content is compared string
-    by string, and of its strings only those of which a good part beside the
-    anchor occurs twice.  Every step groups by hashes of the content with
-    partial sums before the shuffle.
+    by string, and of its strings only those of which all but a quarter of
+    what surrounds the anchor occurs twice.  Tasks settle what repeats among their own
+    texts, so of a frequent passage each sends few places to be compared.
 
     Returns per input row ``doc_id, n_bytes``, ``spans`` (removed byte
     ranges, end exclusive) and ``kept`` (the remaining bytes).  A null text
@@ -127,28 +145,26 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     plain = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     plain = plain.withColumn("tag", F.xxhash64("text").bitwiseAND(F.lit(2**31 - 1)))
     runs = plain.filter(F.octet_length("text") >= length).dropna().mapInArrow(
-        _runs(length), "doc_id bigint, tag bigint, start bigint, n bigint, place bigint, anchor bigint, content bigint, sides bigint")
-    at = F.expr(_AT)
-
-    often = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs")).filter("runs > 1").select("anchor")
-    shared = stored(runs.join(often, "anchor"), "shared-runs")
-    firsts = shared.groupBy("anchor", "content").agg(F.min(at).alias("first"))
-    judged = shared.join(firsts, ["anchor", "content"])
-    whole = judged.filter(at > F.col("first")).select(*_KEY, "start", "n")
-
-    mixed = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).filter("contents > 1").select("anchor")
-    open_runs = judged.filter(at == F.col("first")).drop("first").join(mixed, "anchor").dropDuplicates(["anchor", "content"])
-    side = F.explode(F.array(*[F.struct(F.lit(i).alias("side"), F.shiftrightunsigned("sides", 48 - 16 * i).bitwiseAND(F.lit(65535)).alias("hash")) for i in range(4)]))
-    open_runs = stored(open_runs, "open-runs")
-    sides = open_runs.select("anchor", side.alias("s")).groupBy("anchor", "s").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").drop("times")
-    met = open_runs.select("anchor", *_KEY, "start", "n", "place", side.alias("s")).join(sides, ["anchor", "s"])
-    met = met.groupBy(*_KEY, "start", "n", "place").agg(*[F.max(F.col("s.side") == i).alias(f"met{i}") for i in range(4)])
-    wanted = met.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "n", "place", F.array(*[f"met{i}" for i in range(4)]).alias("met"))).alias("runs"))
-    strings = stored(plain.join(wanted, _KEY).mapInArrow(_strings(length), "doc_id bigint, tag bigint, start bigint, one bigint, two bigint"), "strings")
-    repeated = strings.groupBy("one", "two").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("times")).filter("times > 1").drop("times")
-    single = strings.join(repeated, ["one", "two"]).filter(at > F.col("first"))
-
-    found = whole.union(single.select(*_KEY, "start", F.lit(1).cast("bigint")))
+        _runs(length), "doc_id bigint, tag bigint, start bigint, n bigint, place bigint, anchor bigint, content bigint, cores bigint, seen boolean")
+    order = [*_KEY, "start"]
+
+    around, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content").orderBy(*order)
+    judged = runs.withColumns({"seen": F.col("seen") | (F.rank().over(equal) > 1), "copy": F.row_number().over(equal) > 1}).withColumn(
+        "mixed", F.min("content").over(around) < F.max("content").over(around))
+    needed = {c: F.when(~F.col("seen"), F.col(c)) for c in ("place", "anchor", "cores")}
+    judged = stored(judged.filter("seen OR mixed AND NOT copy").withColumns(needed).drop("content", "copy", "mixed"), "judged-runs")
+
+    core = lambda i: F.shiftrightunsigned("cores", 16 * (GROUPS - 1 - i)).bitwiseAND(F.lit(65535))
+    open_runs = judged.filter("NOT seen").repartition("anchor").withColumn("met", F.lit(0))
+    for i in range(GROUPS):
+        twice = F.count(F.lit(1)).over(Window.partitionBy("anchor", f"core{i}")) > 1
+        open_runs = open_runs.withColumn(f"core{i}", core(i)).withColumn("met", F.col("met") + F.when(twice, 1 << i).otherwise(0))
+    wanted = open_runs.filter("met > 0").groupBy(*_KEY).agg(F.collect_list(F.struct("start", "n", "place", "met")).alias("runs"))
+    strings = plain.join(wanted, _KEY).mapInArrow(_strings(length), "doc_id bigint, tag bigint, start bigint, one bigint, two bigint, seen boolean")
+    again = F.col("seen") | (F.rank().over(Window.partitionBy("one", "two").orderBy(*order)) > 1)
+    single = stored(strings.withColumn("seen", again).filter("seen").select(*order), "repeated-strings")
+
+    found = judged.filter("seen").select(*order, "n").union(single.withColumn("n", F.lit(1).cast("bigint")))
     ranges = found.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     return plain.join(ranges, _KEY, "left").mapInArrow(
         _removal(length), "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
@@ -161,33 +177,45 @@ def _runs(length: int):
             data, offsets = text_bytes(batch.column("text"))
             text, start, n, place, anchor = anchored_runs(data, offsets, length)
             content = RollingHash(data, 1).of(start, start + n + length - 1)
-            sides = side_hashes(data, offsets, text, place, length)
+            cores = core_hashes(data, offsets, text, place, length)
+            start, place = start - offsets[text], place - offsets[text]
+            seen = seen_before(mix(anchor) ^ content, _ranks(batch)[text], start)
+            anchor = _spread(anchor, seen)
+            for column in (place, content, cores):
+                column[seen] = 0
             keys = [batch.column(k).to_numpy()[text] for k in _KEY]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (*keys, start - offsets[text], n, place - offsets[text], *(h.view(np.int64) for h in (anchor, content, sides)))],
-                [*_KEY, "start", "n", "place", "anchor", "content", "sides"],
+                [pa.array(x) for x in (*keys, start, n, place, *(h.view(np.int64) for h in (anchor, content, cores)), seen)],
+                [*_KEY, "start", "n", "place", "anchor", "content", "cores", "seen"],
             )
 
     return runs
 
 
-def _expanded(runs: list[dict]) -> np.ndarray:
-    """Every start that the runs hold, in order."""
-    parts = [np.arange(r["start"], r["start"] + r["n"]) for r in runs or ()]
-    return np.unique(np.concatenate(parts)) if parts else np.zeros(0, np.int64)
+def _spread(keys: np.ndarray, settled: np.ndarray) -> np.ndarray:
+    """The keys by which rows meet, with one of its own for each row that needs no other."""
+    return np.where(settled, mix(keys + np.arange(1, len(keys) + 1, dtype=np.uint64)), keys)
+
+
+def _runs_of(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The text that each of the listed runs belongs to, and the runs' fields."""
+    return pc.list_parent_indices(column).to_numpy(), [field.to_numpy() for field in pc.list_flatten(column).flatten()]
 
 
 def _strings(length: int):
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, "text", 1 << 20):
             data, offsets = text_bytes(batch.column("text"))
-            starts = [np.concatenate([likely_starts(run, length) for run in runs]) for runs in batch.column("runs").to_pylist()]
-            text = np.repeat(np.arange(len(starts)), [len(s) for s in starts])
-            start = np.concatenate(starts)
+            owner, runs = _runs_of(batch.column("runs"))
+            run, start = likely_starts(*runs, length)
+            text = owner[run]
             place = start + offsets[text]
-            hashes = [RollingHash(data, i).of(place, place + length).view(np.int64) for i in (0, 1)]
+            one, two = (RollingHash(data, i).of(place, place + length) for i in (0, 1))
+            seen = seen_before(mix(one) ^ two, _ranks(batch)[text], start)
             keys = [batch.column(k).to_numpy()[text] for k in _KEY]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*keys, start, *hashes)], [*_KEY, "start", "one", "two"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (*keys, start, _spread(one, seen).view(np.int64), two.view(np.int64), seen)],
+                [*_KEY, "start", "one", "two", "seen"])
 
     return strings
 
@@ -195,20 +223,26 @@ def _strings(length: int):
 def _removal(length: int):
     def removal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, "text"):
-            sizes, spans, kept = [], [], []
-            for text, runs in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("runs").to_pylist()):
-                starts = _expanded(runs)
-                apart = np.flatnonzero(np.diff(starts) > length)
-                first, last = starts[np.r_[0, apart + 1]] if len(starts) else starts, starts[np.r_[apart, -1]] + length if len(starts) else starts
-                edges = [0, *np.stack([first, last], axis=1).ravel().tolist(), len(text)]
-                sizes.append(len(text))
-                spans.append([{"start": a, "end": b} for a, b in zip(edges[1:-1:2], edges[2:-1:2])])
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            ranges = pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+            data, offsets = text_bytes(batch.column("text"))
+            text, runs = _runs_of(batch.column("runs"))
+            start, n = runs
+            shift = offsets[:-1] + np.arange(batch.num_rows)  # a byte between texts keeps their ranges apart
+            start = start + shift[text]
+            order = np.argsort(start, kind="stable")
+            start, end, text = start[order], np.maximum.accumulate((start + n + length - 1)[order]), text[order]
+            new = np.r_[True, start[1:] > end[:-1]][: len(start)]
+            first = np.flatnonzero(new)
+            text, last = text[first], np.r_[first[1:], len(start)][: len(first)] - 1
+            start, end = start[first] - shift[text], end[last] - shift[text]
+            change = np.zeros(len(data) + 1, np.int8)
+            np.add.at(change, start + offsets[text], 1)
+            np.add.at(change, end + offsets[text], -1)
+            left = np.cumsum(change[:-1], dtype=np.int8) == 0
+            edges = np.r_[0, np.cumsum(left)][offsets].astype(np.int32)
+            kept = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(edges), pa.py_buffer(data[left])])
+            spans = pa.StructArray.from_arrays([pa.array(start), pa.array(end)], ["start", "end"])
+            spans = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)), spans)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), ranges, pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "spans", "kept"],
-            )
+                [batch.column("doc_id"), pa.array(np.diff(offsets)), spans, kept], ["doc_id", "n_bytes", "spans", "kept"])
 
     return removal
-

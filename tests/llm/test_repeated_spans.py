@@ -1,9 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lakeward.llm.repeated_spans import anchored_runs, remove_repeats
+from lakeward.llm.repeated_spans import _runs, anchored_runs, remove_repeats
 
 
 def brute(docs, length):
@@ -64,3 +65,13 @@ def test_different_texts_under_one_id(spark):
     kept = sorted((r.doc_id, len(r.kept)) for r in got)
     whole = len(passage)
     assert kept in ([(1, 13), (1, 30), (1, whole), (2, 0), (2, 0)], [(1, 0), (1, 30), (1, whole + 13), (2, 0), (2, 0)])
+
+
+def test_a_task_sends_one_place_of_each_passage_to_be_compared():
+    passage = "".join(chr(97 + i * i % 26) + str(i) for i in range(300))
+    ids = pa.array(range(50, 0, -1), pa.int64())
+    batch = pa.RecordBatch.from_arrays([ids, pa.array([0] * 50, pa.int64()), pa.array([passage] * 50)], ["doc_id", "tag", "text"])
+    rows = pa.Table.from_batches(_runs(100)(iter([batch]))).to_pandas()
+    compared = rows[~rows.seen]
+    assert set(compared.doc_id) == {1} and len(rows) == 50 * len(compared)
+    assert rows.anchor.nunique() == len(rows)
