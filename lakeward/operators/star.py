@@ -8,6 +8,23 @@ from pyspark.sql import functions as F
 from lakeward.functions import utc_date
 
 FACT = ["event_date", "item_id", "operation", "user_id", "record_id"]
+#: Rows that a task holds in memory to find equal ones.
+ROWS_PER_TASK = 200_000
+
+
+def tasks_for(rows: int) -> int:
+    return rows // ROWS_PER_TASK + 1
+
+
+def distinct_rows(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Distinct rows, found in as many tasks as keep each one's memory the same at any size.
+
+    Rows are dealt out before any are held, so the size of the files that
+    they come from doesn't matter either.  ``count`` is their number, or a
+    bound on it, where that is known.
+    """
+    tasks = tasks_for(rows.count() if count is None else count)
+    return rows.repartition(tasks, *rows.columns).distinct()
 
 
 def usage_fact(audit: DataFrame) -> DataFrame:
@@ -16,8 +33,9 @@ def usage_fact(audit: DataFrame) -> DataFrame:
     The record id is part of the clustering, so a very busy item is spread
     over several files.  Events without an item or a time are kept.
     """
-    events = audit.withColumn("event_date", utc_date(F.col("creation_time"))).select(*FACT).distinct()
-    return events.repartitionByRange("item_id", "record_id").sortWithinPartitions("item_id", "record_id")
+    count = audit.count()
+    events = distinct_rows(audit.withColumn("event_date", utc_date(F.col("creation_time"))).select(*FACT), count)
+    return events.repartitionByRange(tasks_for(count), "item_id", "record_id").sortWithinPartitions("item_id", "record_id")
 
 
 def item_dimension(assets: DataFrame) -> DataFrame:
@@ -39,7 +57,10 @@ def date_dimension(fact: DataFrame) -> DataFrame:
 
 def daily_usage(fact: DataFrame, items: DataFrame, accounts: DataFrame) -> DataFrame:
     """Distinct events and users per date, account, kind of item and operation; unknown items have neither account nor kind."""
-    known = fact.join(items, "item_id", "left").groupBy("event_date", "account_id", "object_type", "operation").agg(
-        F.count_distinct("record_id").alias("events"), F.count_distinct("user_id").alias("users"))
+    group = ["event_date", "account_id", "object_type", "operation"]
+    counted = F.inline(F.array(*[F.struct(F.col(c).alias("id"), F.lit(c == "record_id").alias("is_event")) for c in ("record_id", "user_id")]))
+    named = distinct_rows(fact.join(items, "item_id", "left").select(*group, counted), 2 * fact.count())
+    known = named.groupBy(*group).agg(
+        F.count(F.when(F.col("is_event"), F.col("id"))).alias("events"), F.count(F.when(~F.col("is_event"), F.col("id"))).alias("users"))
     return known.join(accounts, "account_id", "left").select(
         "event_date", "account_id", "location", "object_type", "operation", "events", "users")

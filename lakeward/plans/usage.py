@@ -75,7 +75,7 @@ def usage_star_schema(spark: SparkSession, root: str, store: str | None = None)
     for name in ("audit_records", "catalog_assets", "catalog_accounts"):
         bronze = write(read_table(spark, root, name), f"bronze/{name}")
         _, known = snapshots.latest(spark, f"{store}/silver/{name}")
-        silver[name] = write((bronze if known is None else known.unionByName(bronze)).distinct(), f"silver/{name}")
+        silver[name] = write(star.distinct_rows(bronze if known is None else known.unionByName(bronze)), f"silver/{name}")
     fact = write(star.usage_fact(silver["audit_records"]), "gold/usage")
     items = write(star.item_dimension(silver["catalog_assets"]), "gold/items")
     accounts = write(star.account_dimension(silver["catalog_accounts"]), "gold/accounts")

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from lakeward.operators import star
 from lakeward.plans import catalog, costs, labelling, usage
 
 
@@ -37,3 +38,11 @@ def test_star_schema_keeps_every_event_and_a_rerun_adds_no_row(spark, data_dir,
         assert sizes[0] == sizes[1] > 0, table
     events = spark.read.parquet(f"{root}/audit_records.parquet").select("record_id").dropna().distinct()
     assert events.join(spark.read.parquet(f"{store}/gold/usage/snapshot=2"), "record_id", "left_anti").count() == 0
+
+
+def test_distinct_rows_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(star, "ROWS_PER_TASK", 100)
+    rows = spark.range(1500).selectExpr("id % 1000 AS a", "IF(id % 1000 = 7, NULL, 'x') AS b")
+    found = star.distinct_rows(rows)
+    assert found.rdd.getNumPartitions() == 16
+    assert found.count() == 1000 and max(len(part) for part in found.rdd.glom().collect()) < 200
