@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from lakeward.llm.storage import stored
 from lakeward.llm.textblocks import text_blocks, text_bytes
 
-#: Bundles of stripes that a task's counts are dealt to for each shuffle partition.
-BUNDLES = 8
+#: Bundles that each language's stripes are dealt to, whatever the number of tasks: a block of texts makes at most so many rows.
+BUNDLES = 512
 #: Parts in which the phrases of a language are ranked before all of them are.
 RANKED_PARTS = 32
 #: Words counted at once inside a task.
@@ -109,8 +109,7 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     (its words), n.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    bundles = BUNDLES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = texts.mapInArrow(_stripes(bundles), "lang string, bundle int, stripes string").repartition("lang", "bundle")
+    met = texts.mapInArrow(_stripes(BUNDLES), "lang string, bundle int, stripes string").repartition("lang", "bundle")
     stripes = met.select("lang", "bundle", F.explode(F.split("stripes", "\n")).alias("stripe"))
     entries = stripes.select("lang", "bundle", F.split("stripe", "\t").alias("parts")).select(
         "lang", "bundle", F.col("parts")[0].alias("prefix"), F.explode(F.slice("parts", 2, F.size("parts") - 1)).alias("entry"))

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-import lakeward.llm.phrases as phrases
+from lakeward.llm import phrases
 from lakeward.llm.phrases import collocations
 
 COLUMNS = "doc_id bigint, lang string, text string, phrase string, n int"
@@ -85,3 +85,16 @@ def test_counts_past_64_bits(spark):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_rows_made_of_a_text_do_not_follow_the_number_of_tasks(spark, monkeypatch):
+    asked, stripes, tasks = [], phrases._stripes, spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(phrases, "_stripes", lambda bundles: asked.append(bundles) or stripes(bundles))
+    docs = spark.createDataFrame([("en", "one two three")], "lang string, text string")
+    try:
+        for n in (3, 700):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            phrases.phrase_counts(docs, 1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    assert asked[0] == asked[1]
