@@ -10,11 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.llm.repeated_spans import RollingHash
+from lakeward.llm.repeated_spans import RollingHash, mix
 from lakeward.llm.storage import stored
 from lakeward.llm.textblocks import text_blocks, text_bytes
 
@@ -37,7 +38,18 @@ _PART = 4096
 WINDOW, CONTEXT = 1 << 16, 32
 #: Symbols whose contexts are counted together.
 COUNTED_TOGETHER = 1 << 20
-_BREAK = np.isin(np.arange(END + 1), [9, 10, 11, 12, 13, 32, END])
+_BREAK = np.isin(np.arange(END + 1), [9, 10, 11, 12, 13, 32, END]).astype(np.uint8)
+#: Spreads a context and a node over the counters.
+_SPREAD = np.uint32(0xC2B2AE35)
+#: Bits of a key that number the symbols counted together.
+_PLACE = np.uint64(0xFFFFFF)
+#: Decisions whose slopes are summed at once; their evidence fits the processor's nearest cache.
+SUMMED_TOGETHER = 4096
+
+
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]``, read-only; Arrow takes narrow indices as they are, which Numpy would widen first."""
+    return pc.take(pa.array(values), pa.array(places), boundscheck=False).to_numpy()
 
 
 def code_book(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,55 +112,102 @@ class Contexts:
 
     symbols: np.ndarray
     starts: np.ndarray
-    new: np.ndarray
     hashed: list[np.ndarray]
     gates: np.ndarray
 
 
-def contexts(data: np.ndarray, offsets: np.ndarray, skip: int, ends: bool) -> Contexts:
+def contexts(data: np.ndarray, offsets: np.ndarray, ends: bool) -> Contexts:
     """Every symbol of a window with its contexts, none of which reaches into another text."""
     symbols, starts = data.astype(np.uint16), offsets[:-1]
     if ends:
         symbols, starts = np.insert(symbols, offsets[1:], END), starts + np.arange(len(starts))
     place = np.arange(len(symbols))
     inside = place - np.repeat(starts, np.diff(np.r_[starts, len(symbols)]))
-    word = np.maximum.accumulate(np.where(_BREAK[symbols], place + 1, 0))
-    word = np.maximum(np.r_[0, word[:-1]], place - CONTEXT)  # where the word that a symbol continues began
-    hashed = [(RollingHash(symbols.astype(np.uint8), 0).of(word, place) >> np.uint64(32)).astype(np.uint32)]
+    begins = np.r_[0, np.flatnonzero(pick(_BREAK, symbols)) + 1]
+    word = np.repeat(begins, np.diff(np.r_[begins, len(symbols)]))  # where the word that a symbol continues began
+    np.maximum(word, place - CONTEXT, out=word)
+    rolled = RollingHash((symbols & np.uint16(0xFF)).astype(np.intp), 0)
+    words = mix((rolled.sums[:-1] - pick(rolled.sums, word)) * pick(rolled.back, word))
+    hashed = [(words >> np.uint64(32)).astype(np.uint32)]
     context = np.zeros(len(symbols), np.uint32)
+    early = np.flatnonzero(inside < max(ORDERS))
     for back in range(1, max(ORDERS) + 1):
         before = np.full(len(symbols), END, np.uint32)
         before[back:] = symbols[:-back]
-        before[inside < back] = END
+        before[early[inside[early] < back]] = END
         if back == 1:
             gates = (before >> np.uint32(4)).astype(np.uint8)
-        context = (context + before + np.uint32(1)) * np.uint32(0x9E3779B1)
+        before += np.uint32(1)
+        context = context + before
+        context *= np.uint32(0x9E3779B1)
         context ^= context >> np.uint32(15)
         if back in ORDERS:
             hashed.append(context)
-    return Contexts(symbols, starts, inside >= skip, hashed, gates)
+    return Contexts(symbols, starts, hashed, gates)
 
 
 def spell(symbols: np.ndarray, sizes: np.ndarray, book) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The decisions that spell symbols: whose each is, its node's hash and its bit; and each symbol's first."""
     _, nodes, bits = book
     first = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(symbols)), sizes)
-    step = np.arange(len(owner)) - first[owner]
-    spelled = symbols[owner]
-    return owner, nodes[spelled, step] * np.uint32(0x85EBCA6B), bits[spelled, step], first
+    owner = np.repeat(np.arange(len(symbols), dtype=np.uint32), sizes)
+    at = pick(symbols * np.int64(nodes.shape[1]) - first, owner) + np.arange(len(owner))
+    return owner, pick(nodes.ravel() * np.uint32(0x85EBCA6B) * _SPREAD, at), pick(bits.ravel(), at), first
 
 
-def counters(hashed: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """The counter of a node in a context."""
-    return (hashed + node) * np.uint32(0xC2B2AE35) >> np.uint32(32 - SLOT_BITS)
+def counters(hashed: np.ndarray, owner: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """The counter of each decision's node in its owner's context."""
+    slots = pick(hashed * _SPREAD, owner) + node
+    slots >>= np.uint32(32 - SLOT_BITS)
+    return slots
 
 
 def decisions(data: np.ndarray, offsets: np.ndarray, skip: int, ends: bool, book) -> Decisions:
     """Every text of a window, and its end, as binary decisions."""
-    seen = contexts(data, offsets, skip, ends)
-    owner, node, bits, first = spell(seen.symbols, np.where(seen.new, book[0][seen.symbols], 0), book)
-    return Decisions(bits, [counters(h[owner], node) for h in seen.hashed], seen.gates[owner], np.r_[first[seen.starts], len(owner)])
+    seen = contexts(data, offsets, ends)
+    sizes = pick(book[0], seen.symbols).copy()
+    sizes[:skip] = 0
+    owner, node, bits, first = spell(seen.symbols, sizes, book)
+    return Decisions(bits, [counters(h, owner, node) for h in seen.hashed], pick(seen.gates, owner), np.r_[first[seen.starts], len(owner)])
+
+
+def distinct_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """Every symbol of all texts: how often it was seen, its gate, itself and its contexts, in parts sorted by gate.
+
+    The same letters follow the same beginnings again and again, so equal ones
+    are merged among about a million, and given once that no longer makes room.
+    """
+    waiting: list[list[np.ndarray]] = []
+    for batch in text_blocks(batches, "text", WINDOW):
+        for data, offsets, skip, ends in windows(batch.column("text")):
+            seen = contexts(data, offsets, ends)
+            waiting.append([x[skip:] for x in (np.ones(len(seen.symbols), np.int32), seen.gates, seen.symbols, *seen.hashed)])
+            if sum(len(w[0]) for w in waiting) > COUNTED_TOGETHER:
+                waiting = [_merged(waiting)]
+                if len(waiting[0][0]) > COUNTED_TOGETHER * 0.6:
+                    yield from _parts(waiting.pop())
+    if waiting:
+        yield from _parts(_merged(waiting))
+
+
+def _merged(waiting: list[list[np.ndarray]]) -> list[np.ndarray]:
+    """Columns of counts, gates, symbols and contexts, sorted by gate and with equal rows added up."""
+    times, gates, *others = (np.concatenate(c) for c in zip(*waiting))
+    keys = np.zeros(len(times), np.uint64)
+    for column in others:
+        keys += column
+        keys *= np.uint64(0x9E3779B97F4A7C15)
+    keys = keys >> np.uint64(5) | gates.astype(np.uint64) << np.uint64(59)
+    order = np.sort(keys & ~_PLACE | np.arange(len(keys), dtype=np.uint64)) & _PLACE
+    keys = pick(keys, order)
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return [np.add.reduceat(pick(times, order), first, dtype=np.int32), *(pick(c, order[first]) for c in (gates, *others))]
+
+
+def _parts(columns: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    for at in range(0, len(columns[0]), WINDOW):
+        times, gates, symbols, *hashed = (c[at : at + WINDOW] for c in columns)
+        yield times, gates, symbols, hashed
 
 
 def logits(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -180,23 +239,25 @@ class MixingModel:
 
     def _scores(self, found: Decisions, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Scores of a window's texts, the first of which goes on with the weights ``own``, and the last one's weights."""
-        inputs = np.empty((PREDICTORS, len(found.bits)), np.float32)
-        mixed = np.zeros(len(found.bits), np.float32)
-        for x, evidence, slots, w in zip(inputs, self.evidence, found.slots, self.weights.T):
-            np.take(evidence, slots, out=x, mode="clip")
-            mixed += x * w[found.gates]
-        bits = found.bits.astype(np.float32)
+        inputs = np.empty((PREDICTORS, len(found.bits)), np.float32)  # evidence against the bits that came
+        factors = np.zeros(len(found.bits), np.float32)
+        signs = 1 - 2 * found.bits.astype(np.float32)
+        for x, evidence, slots, w in zip(inputs, self.evidence, found.slots, np.ascontiguousarray(self.weights.T)):
+            np.multiply(pick(evidence, slots), signs, out=x)
+            factors += x * pick(w, found.gates)
         for i, (start, end) in enumerate(zip(found.edges[:-1].tolist(), found.edges[1:].tolist())):
             own = own if i == 0 else np.zeros(PREDICTORS, np.float32)
-            if own.any():
-                mixed[start : min(start + REFINE_EVERY, end)] += own @ inputs[:, start : min(start + REFINE_EVERY, end)]
-            for at in range(start + REFINE_EVERY, end, REFINE_EVERY):
-                seen, coming = slice(at - REFINE_EVERY, at), slice(at, min(at + REFINE_EVERY, end))
-                miss = bits[seen] - 1 / (1 + np.exp(-mixed[seen]))
-                own = own + REFINE_RATE * (inputs[:, seen] @ miss) / REFINE_EVERY**0.5
-                mixed[coming] += own @ inputs[:, coming]
-        against = np.minimum(mixed * (1 - 2 * bits), 80)  # evidence for the bit that did not come
-        return -_log_sums(1 + np.exp(against, dtype=float), found.edges) / math.log(10), own
+            for at in range(start, end, REFINE_EVERY):
+                some = slice(at, min(at + REFINE_EVERY, end))
+                x, against = inputs[:, some], factors[some]
+                if at > start or i == 0:
+                    against += own @ x
+                np.minimum(against, 80, out=against)
+                odds = np.exp(against)
+                np.add(odds, 1, out=against)
+                if some.stop < end:
+                    own = own - REFINE_RATE * (x @ (odds / against)) / REFINE_EVERY**0.5
+        return -_log_sums(factors, found.edges) / math.log(10), own
 
 
 def _log_sums(factors: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -204,7 +265,7 @@ def _log_sums(factors: np.ndarray, edges: np.ndarray) -> np.ndarray:
     groups = -(-np.diff(edges) // 8)
     first = np.cumsum(groups) - groups
     starts = np.repeat(edges[:-1] - 8 * first, groups) + 8 * np.arange(groups.sum())
-    return np.add.reduceat(np.log(np.multiply.reduceat(factors, starts)), first)
+    return np.add.reduceat(np.log(np.multiply.reduceat(factors.astype(float), starts)), first)
 
 
 def evidence_of_others(counts: np.ndarray) -> np.ndarray:
@@ -219,18 +280,18 @@ def _slopes(shared):
     def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book, evidence, weights = shared.value
         total = np.zeros((GATES, PREDICTORS, PREDICTORS + 1))
-        for batch in text_blocks(batches, "text", WINDOW):
-            for window in windows(batch.column("text")):
-                found = decisions(*window, book)
-                order = np.argsort(found.gates, kind="stable")
-                bits = found.bits[order]
-                inputs = np.stack([own[slots[order] * np.uint32(2) + bits] for own, slots in zip(evidence, found.slots)])
-                edges = np.r_[0, np.cumsum(np.bincount(found.gates, minlength=GATES))]
-                for gate in np.flatnonzero(np.diff(edges)):
-                    x, y = inputs[:, edges[gate] : edges[gate + 1]], bits[edges[gate] : edges[gate + 1]]
+        for times, gates, symbols, hashed in distinct_contexts(batches):
+            owner, node, bits, first = spell(symbols, pick(book[0], symbols), book)
+            inputs = np.stack([pick(own, counters(h, owner, node) * np.uint32(2) + bits) for own, h in zip(evidence, hashed)])
+            bits, times = bits.astype(np.float32), pick(times.astype(np.float32), owner)
+            edges = np.r_[first, len(owner)][np.searchsorted(gates, np.arange(GATES + 1))].tolist()
+            for gate, (start, end) in enumerate(zip(edges[:-1], edges[1:])):
+                for at in range(start, end, SUMMED_TOGETHER):
+                    some = slice(at, min(at + SUMMED_TOGETHER, end))
+                    x = inputs[:, some]
                     p = 1 / (1 + np.exp(-(weights[gate] @ x)))
-                    total[gate, :, :PREDICTORS] += (x * (p * (1 - p))) @ x.T
-                    total[gate, :, PREDICTORS] += x @ (p - y.astype(np.float32))
+                    total[gate, :, :PREDICTORS] += (x * (p * (1 - p) * times[some])) @ x.T
+                    total[gate, :, PREDICTORS] += x @ ((p - bits[some]) * times[some])
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
     return slopes
@@ -285,29 +346,11 @@ def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_slots(book):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((PREDICTORS, 2 * SLOTS), np.int32)
-        waiting: list[list[np.ndarray]] = []
-
-        def add_up() -> None:
-            """Count equal contexts with equal symbols first, and spell each such pair once."""
-            for own, *keys in zip(total, *waiting) if waiting else ():
-                keys = np.sort(np.concatenate(keys))
-                first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-                times, keys = np.diff(np.r_[first, len(keys)]).astype(np.int32), keys[first]
-                symbols = (keys & np.uint64(0xFFFF)).astype(np.intp)
-                owner, node, bits, _ = spell(symbols, book[0][symbols], book)
-                slots = counters((keys >> np.uint64(16)).astype(np.uint32)[owner], node)
-                np.add.at(own, slots * np.uint32(2) + bits, times[owner])
-            waiting.clear()
-
-        for batch in text_blocks(batches, "text", WINDOW):
-            for window in windows(batch.column("text")):
-                seen = contexts(*window)
-                symbols = seen.symbols[seen.new].astype(np.uint64)
-                waiting.append([h[seen.new].astype(np.uint64) << np.uint64(16) | symbols for h in seen.hashed])
-                if sum(len(w[0]) for w in waiting) > COUNTED_TOGETHER:
-                    add_up()
-        if waiting:
-            add_up()
+        for times, _, symbols, hashed in distinct_contexts(batches):
+            owner, node, bits, _ = spell(symbols, pick(book[0], symbols), book)
+            times = pick(times, owner)
+            for own, h in zip(total, hashed):
+                np.add.at(own, counters(h, owner, node) * np.uint32(2) + bits, times)
         pieces = total.reshape(-1, _PART)
         full = np.flatnonzero(pieces.any(axis=1))
         for at in range(0, len(full), 64):
@@ -379,23 +422,26 @@ def _score(shared):
         model, top, ends = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in text_blocks(batches, "text", WINDOW):
-            rows = []
+            rows, rare, rare_counts, edges = [], [], [], [0]
             for text in batch.column("text").cast(pa.binary()).to_pylist():
                 seen = Counter((text or b"").lower().split())
-                known, logs, rare = int(ends > 0), math.log10(ends + 1), []
+                known, logs = int(ends > 0), math.log10(ends + 1)
                 for word, n in seen.items():
                     if c := top.get(word):
                         known += n
                         logs += n * math.log10(c + 1)
                     else:
-                        rare.append({"word": word, "n": n})
-                rows.append((row, len(text or b""), seen.total() + 1, known, logs, rare))
+                        rare.append(word)
+                        rare_counts.append(n)
+                rows.append((row, len(text or b""), seen.total() + 1, known, logs))
+                edges.append(len(rare))
                 row += 1
-            ids, sizes, tokens, known, logs, rare = zip(*rows)
+            ids, sizes, tokens, known, logs = zip(*rows)
+            words = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(rare_counts, pa.int64())], ["word", "n"])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(tokens, pa.int64()),
                  pa.array(known, pa.int64()), pa.array(logs, pa.float64()), pa.array(model.log10_probabilities(batch.column("text"))),
-                 pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))],
+                 pa.ListArray.from_arrays(pa.array(edges, pa.int32()), words)],
                 ["row", "doc_id", "n_bytes", "n_tokens", "known", "logs", "score", "rare"],
             )
 

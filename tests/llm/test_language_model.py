@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 import lakeward.llm.language_model as language_model
-from lakeward.llm.language_model import END, MixingModel, PREDICTORS, SLOTS, code_book, fit_mixing, score_texts
+from lakeward.llm.language_model import END, MixingModel, PREDICTORS, SLOTS, code_book, distinct_contexts, fit_mixing, score_texts
 
 DOCS = "doc_id long, text string"
 
@@ -82,6 +82,15 @@ def test_weights_are_learned_from_whole_texts(spark):
     assert np.abs(emoji - unseen).max() > 0.01
 
 
+@pytest.mark.parametrize("together, most", [(100, 10_000), (1 << 20, 100)])
+def test_equal_contexts_are_learned_from_at_once_and_none_is_lost(monkeypatch, together, most):
+    monkeypatch.setattr(language_model, "COUNTED_TOGETHER", together)
+    text = "the same words again " * 500
+    batches = [pa.record_batch({"text": pa.array(texts, pa.string())}) for texts in ([text, "", None], [text])]
+    times = np.concatenate([t for t, *_ in distinct_contexts(iter(batches))])
+    assert times.sum() == 2 * len(text) + 4 and len(times) < most
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert score_texts(none, none).count() == 0
