@@ -68,16 +68,23 @@ def usage_star_schema(spark: SparkSession, root: str, store: str | None = None)
     """
     store = store or job_folder(spark, "usage_star")
 
+    sizes = {}
+
     def write(rows: DataFrame, table: str) -> DataFrame:
-        return snapshots.write_next(rows, f"{store}/{table}", snapshots.latest(spark, f"{store}/{table}")[0])
+        number, _ = snapshots.latest(spark, f"{store}/{table}")
+        written, sizes[table] = snapshots.write_counted(rows, f"{store}/{table}", number)
+        return written
 
     silver = {}
     for name in ("audit_records", "catalog_assets", "catalog_accounts"):
-        bronze = write(read_table(spark, root, name), f"bronze/{name}")
+        loaded = write(read_table(spark, root, name), f"bronze/{name}")
+        count = sizes[f"bronze/{name}"]
         _, known = snapshots.latest(spark, f"{store}/silver/{name}")
-        silver[name] = write(star.distinct_rows(bronze if known is None else known.unionByName(bronze)), f"silver/{name}")
-    fact = write(star.usage_fact(silver["audit_records"]), "gold/usage")
+        if known is not None:
+            loaded, count = known.unionByName(loaded), known.count() + count
+        silver[name] = write(star.distinct_rows(loaded, count), f"silver/{name}")
+    fact = write(star.usage_fact(silver["audit_records"], sizes["silver/audit_records"]), "gold/usage")
     items = write(star.item_dimension(silver["catalog_assets"]), "gold/items")
     accounts = write(star.account_dimension(silver["catalog_accounts"]), "gold/accounts")
     write(star.date_dimension(fact), "gold/dates")
-    return star.daily_usage(fact, items, accounts)
+    return star.daily_usage(fact, items, accounts, sizes["gold/usage"])

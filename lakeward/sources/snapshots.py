@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lakeward.session import is_directory, is_file
 
@@ -26,3 +27,10 @@ def write_next(rows: DataFrame, store: str, number: int) -> DataFrame:
     path = f"{store}/snapshot={number + 1}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_counted(rows: DataFrame, store: str, number: int) -> tuple[DataFrame, int]:
+    """:func:`write_next` and the number of rows, which is taken while they are written, so nothing is read for it."""
+    seen = Observation()
+    written = write_next(rows.observe(seen, F.count(F.lit(1)).alias("rows")), store, number)
+    return written, seen.get["rows"]
