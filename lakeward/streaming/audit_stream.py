audit_archive: count the archive in one read

Symptom: audit_archive read its whole JSON archive twice to report the events of each date.
Evidence: the reader had no columns stated, so a first pass parsed every line to find them and a second one counted.
Fix: the count states the three columns that it uses and parses no others.
Effect: at 1 GB of input CPU 843 -> 523 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 11.35 -> 6.32 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3854 -> 2817 s, shuffle 24.50 -> 24.50 GB, spill 0.00 -> 0.00 GB, read 73.43 -> 43.24 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 800 -> 707 s, shuffle 2.42 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 11.34 -> 6.29 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -27,11 +27,8 @@ def archive_events(stream: DataFrame, archive: str, checkpoint: str) -> None:
 
 def archive_counts(spark: SparkSession, archive: str) -> DataFrame:
     """Distinct events per event date in the archive."""
-    return (
-        spark.read.option("basePath", archive).json(archive)
-        .groupBy(F.col("event_date").cast("date").alias("event_date"))
-        .agg(F.count_distinct("record_id").alias("events"))
-    )
+    archived = spark.read.schema("record_id string, event_date date, batch_id bigint").option("basePath", archive).json(archive)
+    return archived.groupBy("event_date").agg(F.count_distinct("record_id").alias("events"))
 
 
 HOURLY_PARTIAL = "operation string, window_start timestamp, n bigint"

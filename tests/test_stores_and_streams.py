@@ -47,6 +47,15 @@ def test_audit_archive_restart_writes_nothing_twice(spark, data_dir, scratch):
     assert got == {(r.event_date, r.events) for r in want.collect()}
 
 
+def test_archive_is_not_read_to_learn_its_columns(spark, scratch):
+    rows = spark.createDataFrame([("a", "2024-12-01", 0), ("a", "2024-12-01", 1), (None, "2024-12-02", 0), ("b", None, 0)], "record_id string, event_date string, batch_id int")
+    rows.write.partitionBy("event_date", "batch_id").json(f"{scratch}/archive")
+    spark.sparkContext.setJobGroup(scratch, "counts")
+    counts = audit_stream.archive_counts(spark, f"{scratch}/archive")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(scratch)
+    assert set(map(tuple, counts.collect())) == {(dt.date(2024, 12, 1), 1), (dt.date(2024, 12, 2), 0), (None, 1)}
+
+
 def test_hourly_stream_resumes_without_double_counting(spark, data_dir, scratch):
     df, folder = _split_copy(spark, data_dir, scratch, "audit_records", 3)
     src = Path(scratch) / "src" / "audit_records.parquet"
