@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions import blank_to_null, lower_trim, strip_ws, utc_date
-from lakeward.operators.audit import EXPORT_OPERATIONS, SHOWN_COPY, masked_address, nulls_last, pseudonym
+from lakeward.operators.audit import EXPORT_OPERATIONS, SHOWN_COPY, masked_address, nulls_last, ordered_value, pseudonym
 from lakeward.session import checkpoint_root
 
 
@@ -153,6 +153,10 @@ def sensitive_use(audit: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
+#: Up to this many policies go to every task; more are joined by a shuffle.
+BROADCAST_POLICIES = 10_000
+
+
 def restricted_views(audit: DataFrame, policies: DataFrame) -> DataFrame:
     """What each principal may see of the audit log under its policy.
 
@@ -161,21 +165,29 @@ def restricted_views(audit: DataFrame, policies: DataFrame) -> DataFrame:
     null; masked users are salted hashes, masked addresses lose their last
     part and masked times their day.  Whoever has no policy sees nothing.  Of
     differing copies of an event the first admitted one counts.  Policies are
-    joined to the rows by workload, so their number is not limited.
+    joined to the rows by workload, so their number is not limited; as long as
+    they are few, the log is shuffled only to find the first copies.
     """
+    few = policies.limit(BROADCAST_POLICIES + 1).count() <= BROADCAST_POLICIES
+
+    def joinable(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if few else rows
+
     every = "every workload"
     rules = policies.select("principal", "hidden", "masked", F.coalesce(F.concat(F.lit("="), "workload"), F.lit(every)).alias("admits"))
     shown = ["creation_time", "operation", "user_id", "client_ip", "item_id"]
     rows = audit.select("record_id", "content_created_at", *shown, F.explode(F.array(F.concat(F.lit("="), "workload"), F.lit(every))).alias("admits"))
-    first = F.min_by(F.struct(*shown), nulls_last(*SHOWN_COPY)).alias("e")
-    seen = rows.join(rules, "admits").groupBy("principal", "record_id").agg(first).join(policies.drop("workload"), "principal")
+    # The order of copies contains every column shown, so its smallest value is the first copy itself.
+    first = rows.join(joinable(rules), "admits").groupBy("principal", "record_id").agg(F.min(nulls_last(*SHOWN_COPY)).alias("e"))
+    copies = first.select("principal", "record_id", *[ordered_value("e", SHOWN_COPY, c).alias(c) for c in shown])
+    seen = copies.join(joinable(policies.select("principal", "hidden", "masked")), "principal")
     masks = {
-        "creation_time": F.timestamp_micros(F.unix_date(F.trunc(utc_date(F.col("e.creation_time")), "year")).cast("bigint") * F.lit(86_400_000_000)),
-        "user_id": pseudonym(F.col("e.user_id")),
-        "client_ip": masked_address(F.col("e.client_ip")),
+        "creation_time": F.timestamp_micros(F.unix_date(F.trunc(utc_date(F.col("creation_time")), "year")).cast("bigint") * F.lit(86_400_000_000)),
+        "user_id": pseudonym(F.col("user_id")),
+        "client_ip": masked_address(F.col("client_ip")),
     }
     columns = []
     for c in shown:
-        value = F.when(F.array_contains("masked", c), masks[c]).otherwise(F.col(f"e.{c}")) if c in masks else F.col(f"e.{c}")
+        value = F.when(F.array_contains("masked", c), masks[c]).otherwise(F.col(c)) if c in masks else F.col(c)
         columns.append(F.when(~F.coalesce(F.array_contains("hidden", c), F.lit(False)), value).alias(c))
     return seen.select("principal", "record_id", *columns)

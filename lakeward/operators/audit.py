@@ -18,6 +18,11 @@ def nulls_last(*expressions: str) -> Column:
     return F.struct(*[part.alias(f"o{i}") for i, part in enumerate(parts)])
 
 
+def ordered_value(struct: str, expressions: tuple[str, ...], name: str) -> Column:
+    """The value of ``name``, one of ``expressions``, in a column ``struct`` that :func:`nulls_last` made of them."""
+    return F.col(f"{struct}.o{2 * expressions.index(name) + 1}")
+
+
 #: Which copy of an event counts: the first arrival, preferring one with the client address.
 ARRIVAL = ("content_created_at", "content_uri", "client_ip IS NULL", "client_ip")
 #: Which copy a restricted view shows.

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lakeward.operators import access, costs, lineage, quality
 from lakeward.plans.lineage import grant_workspace_access
@@ -129,6 +130,29 @@ def test_policies_are_data(spark):
     assert second == {k: v for k, v in first.items() if k[0] == "p"} | {("q", "2"): (12, "ann", None, "j")}
 
 
+def test_few_policies_are_joined_without_shuffling_the_log(spark, monkeypatch):
+    rows = [event("1", item=None, ip=None), event("1", item="i", ip="10.0.0.1"), event("1", item="h", ip="10.0.0.1", user="bob"),
+            event("2", workload="Directory", item="j", ip="::1"), event("2", workload=None, item="k", ip="::2"), event(None, item="n"), event(None, item="m")]
+    policies = spark.createDataFrame(
+        [("p", None, [], []), ("q", "Analytics", ["item_id"], ["client_ip"]), ("q", "Directory", [], []), (None, None, [], []), ("r", "analytics", [], [])],
+        "principal string, workload string, hidden array<string>, masked array<string>").withColumn("operation", F.lit("further column"))
+    audit = spark.createDataFrame(rows, AUDIT)
+
+    def views():
+        found = access.restricted_views(audit, policies)
+        shuffles = found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        return shuffles, sorted(((r.principal, r.record_id, r.user_id, r.client_ip, r.item_id) for r in found.collect()), key=str)
+
+    shuffles, few = views()
+    monkeypatch.setattr(access, "BROADCAST_POLICIES", 1)
+    more, many = views()
+    assert shuffles == 1 < more and few == many
+    assert few == sorted([
+        ("p", "1", "ann", "10.0.0.1", "i"), ("p", "2", "ann", "::1", "j"), ("p", None, "ann", None, "m"),
+        ("q", "1", "ann", "10.0.0.x", None), ("q", "1", "ann", "10.0.0.1", "i"), ("q", "2", "ann", None, None), ("q", "2", "ann", "::1", "j"),
+        ("q", None, "ann", None, None), ("q", None, "ann", None, "m")], key=str)
+
+
 def test_charges_add_up_to_the_bill(spark):
     day = dt.date
     bills = [("acc", day(2024, 12, 3), 10.0, "EUR"), ("acc", day(2024, 12, 3), 10.0, "EUR"), ("acc", day(2024, 12, 9), -1.0, "EUR"),
